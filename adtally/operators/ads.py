@@ -92,14 +92,18 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
               .when(~json_ok, "bad_json")
               .when(~is_bid & ~params_obj, "missing_params")
               .when(t.isin("WIN", "CONVERSION") & amount.isNull(), "bad_amount"))
-    accepted_now = reason.isNull()
+    # Reason and fields are computed in one projection, where common parts (the
+    # amount parse, the fallback) are evaluated once per row.
+    fields = parsed.select(*keep, "type", reason.alias("_reason"),
+                           *[routed(c).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
+                           F.coalesce(amount, zero_amount()).alias("_amount"))
+    ok = F.col("_reason").isNull()
     decoded = F.struct(
-        reason.alias("reject_reason"),
-        *[F.when(accepted_now, routed(c)).alias(c) for c in ("ccrid", "campaign_id", "uuid")],
-        F.when(accepted_now, F.coalesce(amount, zero_amount())).alias("amount"))
+        F.col("_reason").alias("reject_reason"),
+        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid", "amount")])
     # Second barrier: later filters on reject_reason read the computed column
     # instead of re-evaluating the validation expressions.
-    out = barrier(parsed, decoded, "_d", *keep, "type")
+    out = barrier(fields, decoded, "_d", *keep, "type")
     return out.select(*keep, "type", "_d.ccrid", "_d.campaign_id", "_d.uuid", "_d.amount",
                       "_d.reject_reason")
 

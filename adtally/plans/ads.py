@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from adtally.functions.envelope import epoch_millis_ts, header
 from adtally.operators import ads, audience, monitor, redelivery, rollups, totals
-from adtally.sources.tables import read_table
+from adtally.sources.tables import read_table, spread
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ad_envelopes")
+    return spread(read_table(spark, data_dir, "ad_envelopes"))
 
 
 def _decoded(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

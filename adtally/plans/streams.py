@@ -1,2 +1,91 @@
-"""Named stream queries (placeholder until the stream jobs land)."""
-from adtally.plans.ads import stream_batch_counts  # noqa
+"""Named stream queries: each replays stored landed data through a stream job.
+
+Every run gets a fresh output and checkpoint folder under the session's
+checkpoint root (``spark.checkpoint.dir``), drains the input with an
+available-now trigger, and returns the job's results read back from its output
+table, so the returned DataFrame is what a reader of that table sees.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adtally.session import work_dir
+from adtally.sources.landing import envelope_stream, line_table_stream
+from adtally.streaming import ad_stream, file_streams
+
+# The stopped run of the ad metrics stream had committed every envelope that
+# arrived before this instant.
+AD_STREAM_COMMITTED_BEFORE = "2024-01-21 06:00:00"
+
+
+def _silent(_line: str) -> None:
+    return None
+
+
+def _run_ad_stream(spark: SparkSession, data_dir: str, name: str, **kw) -> str:
+    run = work_dir(spark, name)
+    query = ad_stream.start_ad_metrics_stream(
+        spark, data_dir, f"{run}/out", f"{run}/checkpoint", 5, glob="ad_envelopes.parquet",
+        available_now=True, **kw)
+    query.awaitTermination()
+    return f"{run}/out"
+
+
+def ad_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship stream: seven measures per 5-second arrival interval and creative."""
+    out = _run_ad_stream(spark, data_dir, "ad_metrics_stream")
+    return ad_stream.interval_results(spark, out)
+
+
+def ad_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad metrics stream resumed after the committed point: later intervals only."""
+    out = _run_ad_stream(spark, data_dir, "ad_metrics_restart",
+                         resume_from=AD_STREAM_COMMITTED_BEFORE, preview_rows=0)
+    return ad_stream.interval_results(spark, out)
+
+
+def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten report lines of each 5-second interval of the ad metrics stream."""
+    out = _run_ad_stream(spark, data_dir, "batch_preview", preview_rows=0)
+    return ad_stream.batch_preview(ad_stream.interval_results(spark, out), 10)
+
+
+def running_creative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-creative totals over the stream's 5-second intervals."""
+    from adtally.operators.rollups import running_totals
+    out = _run_ad_stream(spark, data_dir, "running_creative_totals", preview_rows=0)
+    return running_totals(ad_stream.interval_results(spark, out))
+
+
+def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelopes per 5-second arrival interval, counted by a stream before decoding."""
+    from adtally.streaming.counts import run_arrival_counts
+    run = work_dir(spark, "stream_batch_counts")
+    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    return run_arrival_counts(spark, stream, f"{run}/out", f"{run}/checkpoint", 5)
+
+
+def json_field_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per 1-second landing interval and error value, read as a stream."""
+    run = work_dir(spark, "json_field_count_stream")
+    lines = line_table_stream(spark, data_dir, "record_lines.parquet")
+    q = file_streams.start_json_field_count_stream(lines, f"{run}/out", f"{run}/checkpoint",
+                                                   1, "error", available_now=True,
+                                                   printer=_silent)
+    q.awaitTermination()
+    return file_streams.count_results(spark, f"{run}/out", "error")
+
+
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per 1-second landing interval, read as a stream."""
+    run = work_dir(spark, "word_count_stream")
+    lines = line_table_stream(spark, data_dir, "text_lines.parquet")
+    q = file_streams.start_word_count_stream(lines, f"{run}/out", f"{run}/checkpoint", 1,
+                                             available_now=True, printer=_silent)
+    q.awaitTermination()
+    return file_streams.count_results(spark, f"{run}/out", "word")
+
+
+__all__ = ["ad_metrics_stream", "ad_metrics_restart", "batch_preview", "running_creative_totals",
+           "stream_batch_counts", "json_field_count_stream", "word_count_stream"]

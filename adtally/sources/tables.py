@@ -23,3 +23,20 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table; filters and column selections reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Per-row JSON decoding is CPU-bound.  A small input held in one or two files
+    would otherwise run on one or two cores; a round-robin repartition puts it on
+    all of them.  Large inputs already split into at least that many scan
+    partitions are returned unchanged, so no shuffle is ever added at scale.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) keep the scan as is.
+        return df
+    return df if partitions >= cores else df.repartition(cores)
