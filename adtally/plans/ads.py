@@ -185,3 +185,9 @@ FROM ad_envelopes
 GROUP BY list_sort(map_entries(headers)), body
 HAVING count(*) > 1
 """
+
+
+def creative_anomalies(spark, data_dir):
+    """Creative hours whose clicks, wins or spend depart from the last day's baseline."""
+    from adtally.operators.anomalies import creative_anomalies as flag
+    return flag(_decoded(spark, data_dir, "arrival_ts"), 24, 3.0)

@@ -89,3 +89,44 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = ["ad_metrics_stream", "ad_metrics_restart", "batch_preview", "running_creative_totals",
            "stream_batch_counts", "json_field_count_stream", "word_count_stream"]
+
+
+def ad_metrics_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad metrics stream with each redelivered envelope counted at first arrival."""
+    from adtally.streaming import dedup
+    run = work_dir(spark, "ad_metrics_stream_dedup")
+    q = dedup.start_dedup_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint", 5,
+                                 glob="ad_envelopes.parquet", available_now=True)
+    q.awaitTermination()
+    return dedup.dedup_results(spark, f"{run}/out")
+
+
+def ad_event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted envelopes landed as a typed events table partitioned by arrival day."""
+    from adtally.streaming import ingest
+    run = work_dir(spark, "ad_event_table_ingest")
+    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    ingest.start_event_ingest(stream, f"{run}/events", f"{run}/quarantine",
+                              f"{run}/checkpoint", available_now=True).awaitTermination()
+    return ingest.read_ingested(spark, f"{run}/events").select(*ingest.EVENT_COLUMNS)
+
+
+def record_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted JSON records landed as a typed table partitioned by landing day."""
+    from adtally.streaming import ingest
+    run = work_dir(spark, "record_table_ingest")
+    lines = line_table_stream(spark, data_dir, "record_lines.parquet")
+    ingest.start_record_ingest(lines, f"{run}/records", f"{run}/quarantine",
+                               f"{run}/checkpoint", available_now=True).awaitTermination()
+    return ingest.read_ingested(spark, f"{run}/records").select(
+        "file_name", "line_no", "landed_day", "age", "name", "messages", "error")
+
+
+def ad_metrics_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time 5-minute windows per creative, with a one-hour watermark."""
+    from adtally.streaming import event_time
+    run = work_dir(spark, "ad_metrics_watermarked")
+    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    event_time.start_watermarked_metrics(stream, f"{run}/windows", f"{run}/checkpoint",
+                                         available_now=True).awaitTermination()
+    return event_time.read_windows(spark, f"{run}/windows")
