@@ -85,18 +85,29 @@ def uncommitted_files(spark, data_dir):
     return files.uncommitted_files(_all_landed(spark, data_dir, ("records", "text")), committed)
 
 
+def _resume(spark, data_dir, table, source, process, name):
+    from adtally.session import work_dir
+    from adtally.streaming.commit_log import resume
+    run = work_dir(spark, name)
+    stopped = read_table(spark, data_dir, "committed_files")
+    return resume(spark, _lines(spark, data_dir, table), source, stopped,
+                  f"{run}/commits", f"{run}/out", "resume-1", process)
+
+
 def json_field_count_restart(spark, data_dir):
-    """Counts by error over only the record files the stopped run never committed."""
-    todo = uncommitted_files(spark, data_dir)
-    lines = files.lines_of_files(_lines(spark, data_dir, "record_lines"), todo, "records")
-    return records.json_field_counts(lines, "error")
+    """Counts by error over only the record files the stopped run never committed.
+
+    Runs the resume job: reads the stopped run's commit log, counts the uncommitted
+    files once and appends them to the log.
+    """
+    return _resume(spark, data_dir, "record_lines", "records",
+                   lambda lines: records.json_field_counts(lines, "error"),
+                   "json_field_count_restart")
 
 
 def word_count_restart(spark, data_dir):
     """Token counts over only the text files the stopped run never committed."""
-    todo = uncommitted_files(spark, data_dir)
-    lines = files.lines_of_files(_lines(spark, data_dir, "text_lines"), todo, "text")
-    return text.word_counts(lines)
+    return _resume(spark, data_dir, "text_lines", "text", text.word_counts, "word_count_restart")
 
 
 # Oracle SQL for DuckDB over the tables registered as views.
