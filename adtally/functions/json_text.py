@@ -63,3 +63,15 @@ def barrier(df, struct: Column, name: str, *keep: str):
     inline the JSON parse a second time.
     """
     return df.select(*keep, F.explode(F.array(struct)).alias(name))
+
+
+# One JSON string, then a JSON array holding only strings.  Possessive quantifiers
+# keep the regex engine from recursing or backtracking on long elements.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_ARRAY = (r"^\[\s*+(?:" + _JSON_STRING + r"\s*+(?:,\s*+" + _JSON_STRING
+                 + r"\s*+)*+)?\]$")
+
+
+def is_string_array(text: Column, path: str) -> Column:
+    """True when the value at ``path`` of the JSON text is an array of strings only."""
+    return F.coalesce(F.get_json_object(text, path).rlike(_STRING_ARRAY), F.lit(False))

@@ -103,7 +103,7 @@ def decode_record(line: str):
         return bad
     if "messages" in obj and obj["messages"] is not None:
         m = obj["messages"]
-        if not isinstance(m, list):
+        if not isinstance(m, list) or not all(isinstance(x, str) for x in m):
             return bad
     out = {"reject_reason": None}
     for f in ("age", "name", "error"):

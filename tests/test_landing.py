@@ -13,7 +13,7 @@ from adtally.operators import files, nested, records, text
 from adtally.plans import landing
 from adtally.sources.tables import read_table, table_path
 
-# Made-up record lines; the last three are malformed on purpose.
+# Made-up record lines; the last four are malformed on purpose.
 RECORD_LINES = [
     '{"age":"41","name":"kim","messages":["hi"],"error":"true","extra":"1"}',
     '{"error":true}',
@@ -24,6 +24,7 @@ RECORD_LINES = [
     '{"error":"x","messages":"hi"}',
     'age":"41","error":"true"}',
     '',
+    '{"error":"x","messages":["a",1]}',
 ]
 
 
@@ -31,7 +32,7 @@ def test_record_defaults_and_rejects(spark):
     df = records.json_defaults(lines_df(spark, RECORD_LINES))
     got = [r.asDict() for r in df.orderBy("line_no").collect()]
     assert [g["error"] for g in got[:6]] == ["true", "true", "false", "", "", None]
-    assert [g["reject_reason"] for g in got] == [None] * 6 + ["bad_json"] * 3
+    assert [g["reject_reason"] for g in got] == [None] * 6 + ["bad_json"] * 4
     assert got[3]["age"] == "29" and got[3]["messages"] == ["msg 1", "msg 2", "msg 3"]
     assert got[3]["name"] == "mkyong"
     assert got[0]["age"] == "41" and got[0]["messages"] == ["hi"]
