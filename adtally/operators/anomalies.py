@@ -6,9 +6,11 @@ creative's previous ``baseline_hours`` hours.  Hours without traffic count as
 zero, so the baseline mean and standard deviation use a fixed denominator over
 range windows of sums and sums of squares.  An hour is flagged when the creative
 has a full baseline (first seen at least ``baseline_hours`` earlier) and its
-value lies at least ``threshold`` standard deviations from the mean (a value
-above a zero baseline is also flagged).  The per-creative windows hold one row per
-active hour, so their size is bounded by time, not by traffic.
+value lies at least ``threshold`` deviations from the mean.  Counts are noisy at
+small numbers, so their deviation is never taken below the Poisson level
+``sqrt(max(mean, 1))``; spend is only judged against a non-zero spend baseline,
+with a deviation of at least half its mean.  The per-creative windows hold one
+row per active hour, so their size is bounded by time, not by traffic.
 """
 
 from __future__ import annotations
@@ -48,14 +50,16 @@ def creative_anomalies(decoded: DataFrame, baseline_hours: int = 24,
     rows = []
     for m in metrics:
         mean = F.col(f"_s_{m}") / n
-        var = F.greatest(F.col(f"_q_{m}") / n - mean * mean, F.lit(0.0))
-        std = F.sqrt(var)
-        z = F.when(std > 0, (F.col(m) - mean) / std) \
-            .when(F.col(m) > mean, F.lit(float("inf")))
+        std = F.sqrt(F.greatest(F.col(f"_q_{m}") / n - mean * mean, F.lit(0.0)))
+        if m == "spend":
+            scale = F.when(mean > 0, F.greatest(std, mean * 0.5))
+        else:
+            scale = F.greatest(std, F.sqrt(F.greatest(mean, F.lit(1.0))))
+        z = (F.col(m) - mean) / scale
         rows.append(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
                              mean.alias("baseline_mean"), std.alias("baseline_std"),
                              z.alias("z")))
     exploded = stats.select("ccrid", "hour_start", F.explode(F.array(*rows)).alias("r"))
-    return exploded.where(F.abs(F.col("r.z")) >= threshold).select(
+    return exploded.where(F.abs(F.col("r.z")) >= F.lit(threshold)).select(
         "ccrid", "hour_start", "r.metric", "r.value", "r.baseline_mean", "r.baseline_std",
         "r.z")

@@ -27,18 +27,22 @@ def _decoded(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def envelope_fields(spark, data_dir):
+    """Type, collector host, event time and UTF-8 body text of every envelope, before validation."""
     return ads.envelope_fields(_envelopes(spark, data_dir))
 
 
 def ad_events(spark, data_dir):
+    """Each envelope decoded to type, creative id and amount, or the first reason it is rejected."""
     return ads.ad_events(_envelopes(spark, data_dir))
 
 
 def ad_measures(spark, data_dir):
+    """The seven measures of each accepted envelope: one counter set to one, at most one money field."""
     return ads.ad_measures(_envelopes(spark, data_dir))
 
 
 def ad_rejects(spark, data_dir):
+    """Envelopes that cannot be counted, unchanged, with their first reject reason (the quarantine view)."""
     return ads.ad_rejects(_envelopes(spark, data_dir))
 
 
@@ -48,10 +52,12 @@ def ad_metrics(spark, data_dir):
 
 
 def ad_report_lines(spark, data_dir):
+    """Each creative's measures as the one-line text report."""
     return ads.ad_report_lines(_envelopes(spark, data_dir))
 
 
 def ad_type_counts(spark, data_dir):
+    """Accepted envelopes per creative and event type."""
     return ads.ad_type_counts(_envelopes(spark, data_dir))
 
 
@@ -61,6 +67,7 @@ def stream_batch_counts(spark, data_dir):
 
 
 def ad_batch_audit(spark, data_dir):
+    """Per 5-second arrival interval: envelopes arrived, accepted, and rejected for each reason."""
     return monitor.batch_audit(_decoded(spark, data_dir, "arrival_ts"), 5)
 
 
@@ -70,74 +77,92 @@ def ad_metrics_by_interval(spark, data_dir, seconds: int = 3600):
 
 
 def ad_metrics_event_time_hourly(spark, data_dir):
+    """Seven measures per creative and event-time hour (header time, however late it arrived)."""
     return rollups.event_time_hourly(_decoded(spark, data_dir, "arrival_ts", "event_ts"))
 
 
 def sliding_ad_metrics(spark, data_dir):
+    """Seven measures per creative over one-minute arrival windows sliding every five seconds."""
     return rollups.sliding_metrics(_decoded(spark, data_dir, "arrival_ts"), 60, 5)
 
 
 def campaign_metrics(spark, data_dir):
+    """The seven measures rolled up to the campaign named in each payload."""
     return rollups.campaign_metrics(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def campaign_daily_spend(spark, data_dir):
+    """Per campaign and UTC arrival day: wins, cost, conversions, revenue and margin."""
     return rollups.campaign_daily_spend(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def creative_rates(spark, data_dir):
+    """Per creative: click-through, win and conversion rates and margin from its totals."""
     return rollups.creative_rates(ad_metrics(spark, data_dir))
 
 
 def creative_daily_deltas(spark, data_dir):
+    """Seven measures per creative and UTC arrival day, ready to add into stored totals."""
     return rollups.daily_deltas(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def top_creatives_by_revenue(spark, data_dir):
+    """For each UTC arrival day, the ten creatives with the highest revenue."""
     return rollups.top_by_day(creative_daily_deltas(spark, data_dir), "revenue", 10)
 
 
 def approx_creative_reach(spark, data_dir):
+    """Approximate distinct users per creative (within a few percent)."""
     return audience.creative_reach(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def approx_price_quantiles(spark, data_dir):
+    """Per creative: win count and approximate median and 95th percentile win price."""
     return audience.price_quantiles(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def creative_funnel(spark, data_dir):
+    """Per creative: distinct users with an impression, a click and a conversion."""
     return audience.creative_funnel(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def heavy_hitter_creatives(spark, data_dir):
+    """Creatives carrying at least one percent of accepted traffic, with their share."""
     return audience.heavy_hitters(_decoded(spark, data_dir, "arrival_ts"), 0.01)
 
 
 def user_sessions(spark, data_dir):
+    """Each user's events grouped into sessions split by more than 30 idle minutes."""
     return audience.user_sessions(_decoded(spark, data_dir, "arrival_ts"), 30)
 
 
 def hourly_type_counts(spark, data_dir):
+    """Traffic monitor: envelopes per arrival hour and raw type header, before validation."""
     return monitor.hourly_type_counts(_envelopes(spark, data_dir))
 
 
 def collector_hourly_counts(spark, data_dir):
+    """Per collector host and arrival hour: envelopes received and rejected."""
     return monitor.collector_hourly_counts(_decoded(spark, data_dir, "arrival_ts", "host"))
 
 
 def envelope_validation_summary(spark, data_dir):
+    """Per arrival day: envelopes accepted and rejected for each reason."""
     return monitor.validation_summary(_decoded(spark, data_dir, "arrival_ts"))
 
 
 def late_envelopes(spark, data_dir):
+    """Envelopes that arrived more than an hour after their event time, with the lag."""
     return monitor.late_envelopes(ads.envelope_fields(_envelopes(spark, data_dir)), 3600)
 
 
 def arrival_lag_quantiles(spark, data_dir):
+    """Per event type: approximate median, 90th and 99th percentile arrival lag."""
     return monitor.lag_quantiles(_decoded(spark, data_dir, "arrival_ts", "event_ts"))
 
 
 def redelivered_envelopes(spark, data_dir):
+    """Groups of envelopes delivered more than once, byte for byte the same."""
     return redelivery.redelivered_envelopes(_envelopes(spark, data_dir))
 
 

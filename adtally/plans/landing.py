@@ -13,54 +13,67 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def json_defaults(spark, data_dir):
+    """Each landed record line decoded into age, name, messages and error, defaults for absent keys only."""
     return records.json_defaults(_lines(spark, data_dir, "record_lines"))
 
 
 def json_rejects(spark, data_dir):
+    """Record lines that cannot be decoded, unchanged, with their reject reason (the quarantine view)."""
     return records.json_rejects(_lines(spark, data_dir, "record_lines"))
 
 
 def json_field_counts(spark, data_dir):
+    """Accepted records per value of their error field (missing and null are separate groups)."""
     return records.json_field_counts(_lines(spark, data_dir, "record_lines"), "error")
 
 
 def json_value_counts(spark, data_dir, field: str = "age"):
+    """Accepted records per value of a chosen top-level field (age by default)."""
     return records.json_value_counts(_lines(spark, data_dir, "record_lines"), field)
 
 
 def json_field_counts_by_day(spark, data_dir):
+    """Accepted records per landing day and error value."""
     return records.json_field_counts_by_day(_lines(spark, data_dir, "record_lines"))
 
 
 def json_key_inventory(spark, data_dir):
+    """Schema drift check: accepted records holding each top-level key, as spelled."""
     return records.json_key_inventory(_lines(spark, data_dir, "record_lines"))
 
 
 def tokens(spark, data_dir):
+    """Every landed text line split into space-separated tokens, with positions."""
     return text.tokens(_lines(spark, data_dir, "text_lines"))
 
 
 def word_counts(spark, data_dir):
+    """Occurrences of each space-separated token over all landed text."""
     return text.word_counts(_lines(spark, data_dir, "text_lines"))
 
 
 def word_counts_by_day(spark, data_dir):
+    """Token occurrences per landing day."""
     return text.word_counts_by_day(_lines(spark, data_dir, "text_lines"))
 
 
 def top_words(spark, data_dir):
+    """The hundred most frequent tokens, ties by token."""
     return text.top_words(word_counts(spark, data_dir), 100)
 
 
 def approx_vocabulary_by_day(spark, data_dir):
+    """Per landing day: lines and approximate distinct tokens."""
     return text.vocabulary_by_day(_lines(spark, data_dir, "text_lines"))
 
 
 def nested_campaign_ids(spark, data_dir):
+    """Campaign id of each nested envelope line, default only where bytes lacks the key."""
     return nested.nested_campaign_ids(_lines(spark, data_dir, "nested_lines"))
 
 
 def nested_campaign_counts(spark, data_dir):
+    """Accepted nested envelope lines per campaign id."""
     return nested.nested_campaign_counts(_lines(spark, data_dir, "nested_lines"))
 
 
@@ -70,10 +83,12 @@ def _all_landed(spark, data_dir, names=("records", "text", "nested")):
 
 
 def relanded_files(spark, data_dir):
+    """Landed files that copy a file landed earlier in the same source, with the original."""
     return files.relanded_files(_all_landed(spark, data_dir))
 
 
 def json_field_counts_without_copies(spark, data_dir):
+    """Record counts by error value, leaving out re-landed copies of files."""
     record_lines = _lines(spark, data_dir, "record_lines")
     relanded = files.relanded_files(_all_landed(spark, data_dir, ("records",)))
     kept = files.without_relanded(record_lines, relanded, "records")
@@ -81,6 +96,7 @@ def json_field_counts_without_copies(spark, data_dir):
 
 
 def uncommitted_files(spark, data_dir):
+    """Record and text files the stopped stream never committed, which a restart must process."""
     committed = read_table(spark, data_dir, "committed_files")
     return files.uncommitted_files(_all_landed(spark, data_dir, ("records", "text")), committed)
 

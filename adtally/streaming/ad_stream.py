@@ -5,16 +5,18 @@ Each micro-batch is handled in ``foreachBatch``:
 1. decode and validate every envelope once, and persist the decoded batch, since
    it feeds two outputs;
 2. write this batch's per-(interval, creative) measure deltas, with exact decimal
-   money, to ``<output>/metrics/batch_id=<id>``;
+   money, to the additive table ``<output>/metrics`` (``deltas/batch_id=<id>``);
 3. write rejected envelopes, unchanged, with their reason, to
    ``<output>/quarantine/batch_id=<id>`` (or, in strict mode, fail the batch);
 4. print up to ten report lines of the batch.
 
 Both writes overwrite their batch folder, so a retried batch replaces what it
 wrote before.  Results are read with :func:`interval_results`, which adds up the
-deltas of all batches per (interval, creative): an interval split across two
-micro-batches still yields one row, and the result does not depend on how input
-files were cut into batches.  The file source's commit log in the checkpoint
+compacted base and the pending deltas per (interval, creative): an interval split
+across two micro-batches still yields one row, and the result does not depend on
+how input files were cut into batches.  Every ``compact_every`` batches the
+pending deltas are folded into a new base version, so reads of a long-running
+stream do not grow with its history.  The file source's commit log in the checkpoint
 makes a restarted query read only files it has not processed.
 """
 
@@ -33,7 +35,8 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from adtally.operators import ads, rollups
 from adtally.functions.javafmt import report_line
 from adtally.schemas import COUNTERS
-from adtally.sinks.batch_output import batch_path, preview, read_batches, write_batch
+from adtally.sinks import additive_table
+from adtally.sinks.batch_output import preview, read_batches, write_batch
 from adtally.sources.landing import envelope_stream
 from adtally.sources.tables import spread
 
@@ -55,7 +58,7 @@ def _trigger(writer, interval_seconds: int, available_now: bool):
 def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
                            interval_seconds: int = 5, preview_rows: int = 10,
                            printer: Callable[[str], None] = print,
-                           strict: bool = False) -> None:
+                           strict: bool = False, compact_every: int = 0) -> None:
     """Handle one micro-batch of landed envelopes (see the module docstring)."""
     decoded = ads.decode_envelopes(spread(batch), *_ENVELOPE_COLS)
     if strict:
@@ -63,14 +66,15 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         deltas = rollups.interval_metrics(decoded, interval_seconds, exact=True)
-        write_batch(deltas, f"{output_dir}/metrics", batch_id)
+        additive_table.write_delta(deltas, f"{output_dir}/metrics", batch_id)
         rejects = decoded.where(F.col("reject_reason").isNotNull()) \
             .select(*_ENVELOPE_COLS, "reject_reason")
         write_batch(rejects, f"{output_dir}/quarantine", batch_id)
         if preview_rows > 0:
             # Read back this batch's small written deltas instead of re-running the
             # aggregation for the preview.
-            written = batch.sparkSession.read.parquet(batch_path(f"{output_dir}/metrics", batch_id))
+            written = batch.sparkSession.read.parquet(
+                f"{output_dir}/metrics/deltas/batch_id={int(batch_id)}")
             lines = ads.report_lines(written.select(
                 "ccrid", *COUNTERS, *[F.col(m).cast("double").alias(m) for m in ("cost", "revenue")]))
             stamp = datetime.now(timezone.utc)
@@ -78,6 +82,8 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
                     banner=f"-------- batch {batch_id} at {stamp:%Y-%m-%d %H:%M:%S} --------")
     finally:
         decoded.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_intervals(batch.sparkSession, output_dir)
 
 
 def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str,
@@ -85,7 +91,8 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
                             glob: str | None = None, max_files_per_trigger: int | None = None,
                             available_now: bool = False, preview_rows: int = 10,
                             printer: Callable[[str], None] = print, strict: bool = False,
-                            resume_from: datetime | str | None = None) -> StreamingQuery:
+                            resume_from: datetime | str | None = None,
+                            compact_every: int = 100) -> StreamingQuery:
     """Start the ad metrics stream.
 
     ``input_dir`` is the landing folder of envelope Parquet files (``glob`` narrows
@@ -99,7 +106,7 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_envelope_batch(batch, batch_id, output_dir, interval_seconds, preview_rows,
-                               printer, strict)
+                               printer, strict, compact_every)
 
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(handle))
@@ -107,13 +114,25 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def interval_deltas(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_batches(spark, f"{output_dir}/metrics", DELTA_SCHEMA)
+    """Every batch's written deltas, with ``batch_id``."""
+    return read_batches(spark, f"{output_dir}/metrics/deltas", DELTA_SCHEMA)
+
+
+def _sum_intervals(prior: DataFrame | None, todo: DataFrame) -> DataFrame:
+    rows = todo if prior is None else prior.unionByName(todo)
+    return rows.groupBy("interval_start", "ccrid").agg(*ads.resum_aggs(exact=True))
+
+
+def compact_intervals(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the pending batches of the stream's output into a new base version."""
+    return additive_table.compact(spark, f"{output_dir}/metrics", _sum_intervals)
 
 
 def interval_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per (interval, creative): the measures summed over all batches."""
-    return interval_deltas(spark, output_dir).groupBy("interval_start", "ccrid") \
-        .agg(*ads.resum_aggs())
+    """One row per (interval, creative): base plus pending batches, money as double."""
+    exact = additive_table.current(spark, f"{output_dir}/metrics", DELTA_SCHEMA, _sum_intervals)
+    return exact.select("interval_start", "ccrid", *COUNTERS,
+                        *[F.col(m).cast("double").alias(m) for m in ("cost", "revenue")])
 
 
 def quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -137,4 +156,5 @@ def batch_preview(intervals: DataFrame, rows: int = 10) -> DataFrame:
 
 
 __all__ = ["DELTA_SCHEMA", "process_envelope_batch", "start_ad_metrics_stream",
-           "interval_deltas", "interval_results", "quarantined", "batch_preview"]
+           "interval_deltas", "compact_intervals", "interval_results", "quarantined",
+           "batch_preview"]

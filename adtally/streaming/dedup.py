@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators import ads, rollups
 from adtally.operators.redelivery import fingerprint
-from adtally.sinks.batch_output import read_batches, write_batch
+from adtally.sinks import additive_table
 from adtally.sources.landing import envelope_stream
-from adtally.streaming.ad_stream import DELTA_SCHEMA
+from adtally.streaming.ad_stream import interval_results
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -59,14 +59,14 @@ def start_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str,
     """Start the deduplicating ad metrics stream.
 
     Each batch writes the per-(interval, creative) deltas of its kept envelopes
-    to ``<output>/metrics/batch_id=<id>``, replaced on retry.
+    to the additive table ``<output>/metrics``, replaced on retry.
     """
     updates = first_copies(envelope_stream(spark, input_dir, glob))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = new_in_batch(batch)
-        write_batch(rollups.interval_metrics(rows, interval_seconds, exact=True),
-                    f"{output_dir}/metrics", batch_id)
+        additive_table.write_delta(rollups.interval_metrics(rows, interval_seconds, exact=True),
+                                   f"{output_dir}/metrics", batch_id)
 
     writer = updates.writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
@@ -76,5 +76,5 @@ def start_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def dedup_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    deltas = read_batches(spark, f"{output_dir}/metrics", DELTA_SCHEMA)
-    return deltas.groupBy("interval_start", "ccrid").agg(*ads.resum_aggs())
+    """One row per (interval, creative) over the kept envelopes of all batches."""
+    return interval_results(spark, output_dir)

@@ -6,10 +6,11 @@ files read from a local or distributed-filesystem folder
 lines replayed by file (:func:`adtally.sources.landing.line_table_stream`).  A
 file belongs wholly to the 1-second interval of its ``landed_ts``.
 
-Each micro-batch writes its per-(interval, key) counts to
-``<output>/counts/batch_id=<id>`` (overwritten on retry), undecodable lines to
-``<output>/quarantine/batch_id=<id>``, and prints up to ten counts.  Results add
-up all batches per (interval, key).  The file source's log in the checkpoint makes
+Each micro-batch writes its per-(interval, key) counts to the additive table
+``<output>/counts`` (``deltas/batch_id=<id>``, overwritten on retry), undecodable
+lines to ``<output>/quarantine/batch_id=<id>``, and prints up to ten counts.
+Results add up the compacted base and pending batches per (interval, key);
+``compact_counts`` folds pending batches into a new base version.  The file source's log in the checkpoint makes
 a restart read only files not yet processed.
 """
 
@@ -27,7 +28,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from adtally.functions.buckets import bucket_start
 from adtally.functions.tokens import split_tokens
 from adtally.operators import records
-from adtally.sinks.batch_output import batch_path, preview, read_batches, write_batch
+from adtally.sinks import additive_table
+from adtally.sinks.batch_output import preview, write_batch
 
 
 def count_schema(key: str) -> StructType:
@@ -54,7 +56,7 @@ def process_record_batch(batch: DataFrame, batch_id: int, output_dir: str,
     try:
         counts = records.field_counts(
             decoded, field, bucket_start("landed_ts", interval_seconds).alias("interval_start"))
-        write_batch(counts, f"{output_dir}/counts", batch_id)
+        additive_table.write_delta(counts, f"{output_dir}/counts", batch_id)
         rejects = decoded.where(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason")
         write_batch(rejects, f"{output_dir}/quarantine", batch_id)
         _show_counts(written_counts(batch, output_dir, batch_id), field, preview_rows, printer,
@@ -70,14 +72,14 @@ def process_text_batch(batch: DataFrame, batch_id: int, output_dir: str,
     words = batch.select(bucket_start("landed_ts", interval_seconds).alias("interval_start"),
                          F.explode(split_tokens("value")).alias("word"))
     counts = words.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n"))
-    write_batch(counts, f"{output_dir}/counts", batch_id)
+    additive_table.write_delta(counts, f"{output_dir}/counts", batch_id)
     _show_counts(written_counts(batch, output_dir, batch_id), "word", preview_rows, printer,
                  batch_id)
 
 
 def written_counts(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
     """This batch's written counts, read back for the preview rather than recomputed."""
-    return batch.sparkSession.read.parquet(batch_path(f"{output_dir}/counts", batch_id))
+    return batch.sparkSession.read.parquet(f"{output_dir}/counts/deltas/batch_id={int(batch_id)}")
 
 
 def _start(stream: DataFrame, handle, checkpoint_dir: str, interval_seconds: int,
@@ -111,7 +113,18 @@ def start_word_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: s
     return _start(lines, handle, checkpoint_dir, interval_seconds, available_now)
 
 
+def _summer(key: str):
+    def combine(prior: DataFrame | None, todo: DataFrame) -> DataFrame:
+        rows = todo if prior is None else prior.unionByName(todo)
+        return rows.groupBy("interval_start", key).agg(F.sum("n").cast("bigint").alias("n"))
+    return combine
+
+
+def compact_counts(spark: SparkSession, output_dir: str, key: str) -> int | None:
+    """Fold pending batches of a count stream's output into a new base version."""
+    return additive_table.compact(spark, f"{output_dir}/counts", _summer(key))
+
+
 def count_results(spark: SparkSession, output_dir: str, key: str) -> DataFrame:
     """One row per (interval, key): counts added up over all batches."""
-    deltas = read_batches(spark, f"{output_dir}/counts", count_schema(key))
-    return deltas.groupBy("interval_start", key).agg(F.sum("n").cast("bigint").alias("n"))
+    return additive_table.current(spark, f"{output_dir}/counts", count_schema(key), _summer(key))

@@ -32,23 +32,44 @@ def _exists(path: str) -> bool:
 
 
 def append_new_rows(rows: DataFrame, table: str, keys: list[str], day_col: str,
-                    batch_id: int) -> None:
-    """Write the rows of ``rows`` whose ``keys`` are not stored yet (see module)."""
+                    batch_id: int, range_key: str | None = None) -> None:
+    """Write the rows of ``rows`` whose ``keys`` are not stored yet (see module).
+
+    Only stored partitions of the days this batch touches are read (a short list,
+    bounded by the batch's time span), and with ``range_key`` only row groups whose
+    statistics overlap the batch's range of that key, so the check costs what the
+    batch touches, not the size of the table.
+    """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(keys)
     if _exists(table):
-        try:
-            stored = spark.read.parquet(table).where(F.col("batch_id") != batch_id) \
-                .select(*keys, day_col)
-            fresh = fresh.join(stored, keys + [day_col], "left_anti")
-        except Exception as err:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-                raise
+        stored = _read_stored(spark, table)
+        if stored is not None:
+            bounds = [F.collect_set(day_col).alias("days")]
+            if range_key:
+                bounds += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
+            b = fresh.agg(*bounds).collect()[0]
+            if not b.days:
+                return
+            stored = stored.where(F.col(day_col).isin(list(b.days))
+                                  & (F.col("batch_id") != batch_id))
+            if range_key and b.lo is not None:
+                stored = stored.where(F.col(range_key).between(b.lo, b.hi))
+            fresh = fresh.join(stored.select(*keys, day_col), keys + [day_col], "left_anti")
     (fresh.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_col, "batch_id")
      .parquet(table))
 
 
+def _read_stored(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except Exception as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 EVENT_COLUMNS = ("delivery_id", "arrival_ts", "arrival_day", "event_ts", "host", "type",
                  "ccrid", "campaign_id", "uuid", "amount")
 
@@ -67,7 +88,8 @@ def process_event_batch(batch: DataFrame, batch_id: int, table: str, quarantine:
     decoded = ads.decode_envelopes(env, "delivery_id", "arrival_ts", "headers", "body",
                                    "event_ts", "host").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new_rows(typed_events(decoded), table, ["delivery_id"], "arrival_day", batch_id)
+        append_new_rows(typed_events(decoded), table, ["delivery_id"], "arrival_day", batch_id,
+                        range_key="delivery_id")
         rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
             "delivery_id", "arrival_ts", "headers", "body", "reject_reason")
         write_batch(rejects, quarantine, batch_id)

@@ -218,3 +218,18 @@ def test_watermark_drops_late_envelopes(spark, tmp_path):
     first = got.where(F.col("window_start") == F.lit("2024-01-01 00:00:00").cast("timestamp"))
     # The envelope 1 min into the first window arrived after the watermark passed it.
     assert [r.click for r in first.collect()] == [1]
+
+
+def test_compaction_keeps_results(spark, sf001, staged, tmp_path):
+    base, landing = staged
+    out = str(tmp_path / "out")
+    ad_stream.start_ad_metrics_stream(spark, landing, out, str(tmp_path / "ck"), 5,
+                                      max_files_per_trigger=1, available_now=True,
+                                      printer=_silent, compact_every=2).awaitTermination()
+    # Batches 0 and 1 were folded into version 0; batch 2 is still pending.
+    assert ad_stream.compact_intervals(spark, out) == 1
+    assert ad_stream.compact_intervals(spark, out) == 1
+    env = read_table(spark, sf001, "ad_envelopes")
+    exp = rollups.interval_metrics(ads.decode_envelopes(env), 5)
+    got = ad_stream.interval_results(spark, out)
+    assert _rows(got) == _rows(exp.select(*got.columns))
