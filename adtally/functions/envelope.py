@@ -37,5 +37,7 @@ def epoch_millis_ts(text: Column | str) -> Column:
     """
     t = _col(text)
     millis = t.try_cast("bigint")
-    return F.when(t.rlike(r"^[+-]?[0-9]+$") & millis.isNotNull(),
+    # Beyond this many milliseconds the value no longer fits a timestamp.
+    in_range = F.abs(millis) <= F.lit(9_223_372_036_854_775)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$") & millis.isNotNull() & in_range,
                   F.timestamp_millis(millis))

@@ -216,3 +216,22 @@ def creative_anomalies(spark, data_dir):
     """Creative hours whose clicks, wins or spend depart from the last day's baseline."""
     from adtally.operators.anomalies import creative_anomalies as flag
     return flag(_decoded(spark, data_dir, "arrival_ts"), 24, 3.0)
+
+ENVELOPE_FIELDS_SQL = """
+SELECT delivery_id, arrival_ts,
+       map_extract(headers, 'type')[1] AS type,
+       map_extract(headers, 'host')[1] AS host,
+       CASE WHEN regexp_full_match(map_extract(headers, 'timestamp')[1], '[+-]?[0-9]+')
+            THEN try(make_timestamp(
+                   TRY_CAST(map_extract(headers, 'timestamp')[1] AS BIGINT) * 1000))
+       END AS event_ts,
+       try(decode(body)) AS body_text
+FROM ad_envelopes
+"""
+
+LATE_ENVELOPES_SQL = f"""
+SELECT delivery_id, arrival_ts, event_ts,
+       CAST(epoch_us(arrival_ts) - epoch_us(event_ts) AS DOUBLE) / 1000000 AS lag_seconds
+FROM ({ENVELOPE_FIELDS_SQL}) f
+WHERE event_ts IS NOT NULL AND epoch_us(arrival_ts) - epoch_us(event_ts) > 3600000000
+"""

@@ -207,3 +207,118 @@ WITH landed AS (
 SELECT source, file_name, landed_ts, original_file FROM ranked
 WHERE file_name <> original_file
 """
+
+
+# A record line is accepted when it is one JSON object whose messages, if present,
+# is null or an array of strings only.
+RECORD_ACCEPTED_SQL = """
+coalesce(CASE WHEN json_valid(value) THEN
+  json_type(value) = 'OBJECT'
+  AND (NOT json_exists(value, '$.messages') OR json_type(value, '$.messages') = 'NULL'
+       OR (json_type(value, '$.messages') = 'ARRAY'
+           AND coalesce(list_bool_and(list_transform(json_extract(value, '$.messages[*]'),
+                                                     lambda x: json_type(x) = 'VARCHAR')),
+                        true)))
+END, false)
+"""
+
+
+def _record_text_sql(field: str, default: str) -> str:
+    """A record text field: string as is, other JSON as its text, default if absent."""
+    path = f"'$.{field}'"
+    return f"""CASE WHEN NOT json_exists(value, {path}) THEN {default}
+            WHEN json_type(value, {path}) = 'VARCHAR' THEN json_extract_string(value, {path})
+            WHEN json_type(value, {path}) = 'NULL' THEN NULL
+            ELSE CAST(json_extract(value, {path}) AS VARCHAR) END"""
+
+
+JSON_DEFAULTS_SQL = f"""
+SELECT file_name, line_no,
+       CASE WHEN ok THEN {_record_text_sql('age', "'29'")} END AS age,
+       CASE WHEN ok THEN {_record_text_sql('name', "'mkyong'")} END AS name,
+       CASE WHEN ok THEN
+         CASE WHEN NOT json_exists(value, '$.messages') THEN ['msg 1', 'msg 2', 'msg 3']
+              WHEN json_type(value, '$.messages') = 'NULL' THEN NULL
+              ELSE json_extract_string(value, '$.messages[*]') END END AS messages,
+       CASE WHEN ok THEN {_record_text_sql('error', "''")} END AS error,
+       CASE WHEN NOT ok THEN 'bad_json' END AS reject_reason
+FROM (SELECT *, {RECORD_ACCEPTED_SQL} AS ok FROM record_lines)
+"""
+
+JSON_REJECTS_SQL = f"""
+SELECT file_name, line_no, landed_ts, value, 'bad_json' AS reject_reason
+FROM record_lines WHERE NOT {RECORD_ACCEPTED_SQL}
+"""
+
+JSON_FIELD_COUNTS_SQL = f"""
+SELECT {_record_text_sql('error', "''")} AS error, count(*) AS n
+FROM record_lines WHERE {RECORD_ACCEPTED_SQL}
+GROUP BY 1
+"""
+
+JSON_VALUE_COUNTS_SQL = f"""
+SELECT {_record_text_sql('age', "'29'")} AS value, count(*) AS n
+FROM record_lines WHERE {RECORD_ACCEPTED_SQL}
+GROUP BY 1
+"""
+
+JSON_FIELD_COUNTS_BY_DAY_SQL = f"""
+SELECT CAST(landed_ts AS DATE) AS day, {_record_text_sql('error', "''")} AS error,
+       count(*) AS n
+FROM record_lines WHERE {RECORD_ACCEPTED_SQL}
+GROUP BY 1, 2
+"""
+
+JSON_KEY_INVENTORY_SQL = f"""
+SELECT k AS key_name, count(*) AS n
+FROM (SELECT DISTINCT file_name, line_no, unnest(json_keys(value)) AS k
+      FROM record_lines WHERE {RECORD_ACCEPTED_SQL})
+GROUP BY k
+"""
+
+JSON_FIELD_COUNT_RESTART_SQL = f"""
+SELECT {_record_text_sql('error', "''")} AS error, count(*) AS n
+FROM record_lines r
+WHERE {RECORD_ACCEPTED_SQL}
+  AND NOT EXISTS (SELECT 1 FROM committed_files c
+                  WHERE c.source = 'records' AND c.file_name = r.file_name)
+GROUP BY 1
+"""
+
+JSON_FIELD_COUNTS_WITHOUT_COPIES_SQL = f"""
+WITH copies AS (
+  SELECT file_name FROM ({RELANDED_FILES_SQL}) WHERE source = 'records'
+)
+SELECT {_record_text_sql('error', "''")} AS error, count(*) AS n
+FROM record_lines
+WHERE {RECORD_ACCEPTED_SQL} AND file_name NOT IN (SELECT file_name FROM copies)
+GROUP BY 1
+"""
+
+NESTED_CAMPAIGN_IDS_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, value,
+         coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok
+  FROM nested_lines
+), b AS (
+  SELECT *, CASE WHEN ok THEN
+              CASE WHEN json_type(value, '$.body') = 'OBJECT'
+                        AND json_type(value, '$.body.bytes') = 'OBJECT'
+                   THEN json_extract(value, '$.body.bytes') END END AS bytes
+  FROM l
+)
+SELECT file_name, line_no,
+       CASE WHEN NOT ok OR bytes IS NULL THEN NULL
+            WHEN NOT json_exists(bytes, '$.campaign_id') THEN ''
+            WHEN json_type(bytes, '$.campaign_id') = 'VARCHAR'
+              THEN json_extract_string(bytes, '$.campaign_id')
+            WHEN json_type(bytes, '$.campaign_id') = 'NULL' THEN NULL
+            ELSE CAST(json_extract(bytes, '$.campaign_id') AS VARCHAR) END AS campaign_id,
+       CASE WHEN NOT ok THEN 'bad_json' END AS reject_reason
+FROM b
+"""
+
+NESTED_CAMPAIGN_COUNTS_SQL = f"""
+SELECT campaign_id, count(*) AS n FROM ({NESTED_CAMPAIGN_IDS_SQL})
+WHERE reject_reason IS NULL GROUP BY campaign_id
+"""

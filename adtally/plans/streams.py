@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.plans import landing
 from adtally.session import work_dir
 from adtally.sources.landing import envelope_stream, line_table_stream
 from adtally.streaming import ad_stream, file_streams
@@ -130,3 +131,37 @@ def ad_metrics_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     event_time.start_watermarked_metrics(stream, f"{run}/windows", f"{run}/checkpoint",
                                          available_now=True).awaitTermination()
     return event_time.read_windows(spark, f"{run}/windows")
+
+
+# Oracle SQL for DuckDB over the tables registered as views.
+JSON_FIELD_COUNT_STREAM_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT) * 1000000)
+         AS interval_start,
+       error, count(*) AS n
+FROM (SELECT r.landed_ts, d.error
+      FROM ({landing.JSON_DEFAULTS_SQL}) d
+      JOIN record_lines r USING (file_name, line_no)
+      WHERE d.reject_reason IS NULL)
+GROUP BY 1, 2
+"""
+
+WORD_COUNT_STREAM_SQL = """
+WITH parts AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT) * 1000000)
+           AS interval_start,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS words
+  FROM text_lines
+)
+SELECT interval_start, word, count(*) AS n
+FROM (SELECT interval_start, unnest(words) AS word FROM parts)
+GROUP BY 1, 2
+"""
+
+RECORD_TABLE_INGEST_SQL = f"""
+SELECT d.file_name, d.line_no, CAST(r.landed_ts AS DATE) AS landed_day,
+       d.age, d.name, d.messages, d.error
+FROM ({landing.JSON_DEFAULTS_SQL}) d
+JOIN record_lines r USING (file_name, line_no)
+WHERE d.reject_reason IS NULL
+"""

@@ -178,9 +178,29 @@ ORACLES = {
     "uncommitted_files": (landing.uncommitted_files, landing.UNCOMMITTED_FILES_SQL),
     "word_count_restart": (landing.word_count_restart, landing.WORD_COUNT_RESTART_SQL),
     "relanded_files": (landing.relanded_files, landing.RELANDED_FILES_SQL),
+    "json_defaults": (landing.json_defaults, landing.JSON_DEFAULTS_SQL),
+    "json_rejects": (landing.json_rejects, landing.JSON_REJECTS_SQL),
+    "json_field_counts": (landing.json_field_counts, landing.JSON_FIELD_COUNTS_SQL),
+    "json_value_counts": (landing.json_value_counts, landing.JSON_VALUE_COUNTS_SQL),
+    "json_field_counts_by_day": (landing.json_field_counts_by_day,
+                                 landing.JSON_FIELD_COUNTS_BY_DAY_SQL),
+    "json_key_inventory": (landing.json_key_inventory, landing.JSON_KEY_INVENTORY_SQL),
+    "json_field_count_restart": (landing.json_field_count_restart,
+                                 landing.JSON_FIELD_COUNT_RESTART_SQL),
+    "json_field_counts_without_copies": (landing.json_field_counts_without_copies,
+                                         landing.JSON_FIELD_COUNTS_WITHOUT_COPIES_SQL),
+    "nested_campaign_ids": (landing.nested_campaign_ids, landing.NESTED_CAMPAIGN_IDS_SQL),
+    "nested_campaign_counts": (landing.nested_campaign_counts,
+                               landing.NESTED_CAMPAIGN_COUNTS_SQL),
 }
 
 
+@pytest.mark.parametrize("name", ["json_defaults", "json_field_counts", "nested_campaign_ids"])
+def test_landing_oracles_odd_rows(spark, odd, name):
+    fn, sql = ORACLES[name]
+    assert _norm(fn(spark, odd).collect()) == _norm(_duck(odd).execute(sql).fetchall())
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_landing_oracles(spark, sf001, name):
     fn, sql = ORACLES[name]
