@@ -30,7 +30,7 @@ from adtally.functions.amounts import SUM_TYPE, parse_amount, zero_amount
 from adtally.functions.envelope import body_text, epoch_millis_ts, header
 from adtally.functions.javafmt import report_line
 from adtally.functions.json_text import CORRUPT, barrier, parse
-from adtally.schemas import COUNTERS, EVENT_TYPES, MEASURES, MONEY
+from adtally.schemas import COUNTERS, EVENT_TYPES, MONEY
 
 # One parse serves every field: `params` as a struct (the normal shape) plus the
 # flat top-level fields of a BID.  Every leaf is a STRING, so numbers, booleans and
@@ -215,5 +215,4 @@ __all__ = [
     "envelope_fields", "decode_envelopes", "ad_events", "accepted", "measure_columns",
     "ad_measures", "measure_aggs", "resum_aggs", "metrics_by", "ad_metrics",
     "ad_type_counts", "report_lines", "ad_report_lines", "ad_rejects", "fail_on_reject",
-    "MEASURES",
 ]

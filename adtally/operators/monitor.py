@@ -70,3 +70,12 @@ def lag_quantiles(decoded: DataFrame, quantiles=(0.5, 0.9, 0.99),
     out = acc.groupBy("type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = [f"p{int(round(x * 100))}_s" for x in quantiles]
     return out.select("type", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def collector_reject_reasons(decoded: DataFrame) -> DataFrame:
+    """Per collector host and reject reason (null = accepted): envelope counts.
+
+    Points at the collector that sends malformed traffic.  ``decoded`` must keep
+    ``host``.
+    """
+    return decoded.groupBy("host", "reject_reason").agg(F.count(F.lit(1)).alias("n"))

@@ -7,7 +7,6 @@ a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.functions.envelope import epoch_millis_ts, header
 from adtally.operators import ads, audience, monitor, redelivery, rollups, totals
@@ -235,3 +234,13 @@ SELECT delivery_id, arrival_ts, event_ts,
 FROM ({ENVELOPE_FIELDS_SQL}) f
 WHERE event_ts IS NOT NULL AND epoch_us(arrival_ts) - epoch_us(event_ts) > 3600000000
 """
+
+
+def collector_reject_reasons(spark, data_dir):
+    """Per collector host and reject reason (null for accepted): envelope counts."""
+    return monitor.collector_reject_reasons(_decoded(spark, data_dir, "arrival_ts", "host"))
+
+
+def creative_activity_span(spark, data_dir):
+    """Per creative: first and last accepted arrival, active days and envelopes."""
+    return audience.creative_activity_span(_decoded(spark, data_dir, "arrival_ts"))

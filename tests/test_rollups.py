@@ -243,3 +243,25 @@ def test_top_by_day(spark, decoded):
         per_day[r.day].append((-r.revenue, r.ccrid))
     exp = {(d, i + 1, c) for d, v in per_day.items() for i, (_, c) in enumerate(sorted(v)[:10])}
     assert {(r.day, r.rank, r.ccrid) for r in top} == exp
+
+
+def test_collector_reject_reasons_brute(spark, env, rows):
+    from adtally.functions.envelope import header
+    dec = ads.decode_envelopes(env.select("*", header("headers", "host").alias("host")),
+                               "delivery_id", "host")
+    got = {(r.host, r.reject_reason): r.n for r in monitor.collector_reject_reasons(dec).collect()}
+    exp = defaultdict(int)
+    for r in rows:
+        exp[(r["headers"].get("host"), r["reason"])] += 1
+    assert got == dict(exp)
+
+
+def test_creative_activity_span_brute(spark, decoded, rows):
+    got = {r.ccrid: (r.first_arrival_ts.astimezone(UTC), r.last_arrival_ts.astimezone(UTC),
+                     r.active_days, r.envelopes)
+           for r in audience.creative_activity_span(decoded).collect()}
+    per = defaultdict(list)
+    for r in _accepted(rows):
+        per[r["ccrid"]].append(r["arrival"])
+    exp = {k: (min(v), max(v), len({t.date() for t in v}), len(v)) for k, v in per.items()}
+    assert got == exp

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import ads, records, redelivery, rollups, text
+from adtally.operators import ads, records, redelivery, rollups
 from adtally.sources.landing import envelope_stream, text_file_stream
 from adtally.sources.tables import read_table, table_path
 from adtally.streaming import ad_stream, dedup, event_time, file_streams, ingest
