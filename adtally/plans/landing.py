@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import files, nested, records, text
-from adtally.sources.tables import read_table
+from adtally.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    return spread(read_table(spark, data_dir, name))
 
 
 def json_defaults(spark, data_dir):

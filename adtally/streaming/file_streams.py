@@ -30,6 +30,7 @@ from adtally.functions.tokens import split_tokens
 from adtally.operators import records
 from adtally.sinks import additive_table
 from adtally.sinks.batch_output import preview, write_batch
+from adtally.sources.tables import spread
 
 
 def count_schema(key: str) -> StructType:
@@ -52,7 +53,7 @@ def process_record_batch(batch: DataFrame, batch_id: int, output_dir: str,
                          preview_rows: int = 10, printer: Callable[[str], None] = print) -> None:
     """Count one micro-batch of record lines by ``field`` per landing interval."""
     keep = [c for c in ("file_name", "line_no", "landed_ts", "value") if c in batch.columns]
-    decoded = records.decode_records(batch, *keep).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = records.decode_records(spread(batch), *keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.field_counts(
             decoded, field, bucket_start("landed_ts", interval_seconds).alias("interval_start"))
@@ -69,7 +70,7 @@ def process_text_batch(batch: DataFrame, batch_id: int, output_dir: str,
                        interval_seconds: int = 1, preview_rows: int = 10,
                        printer: Callable[[str], None] = print) -> None:
     """Count one micro-batch of text lines by token per landing interval."""
-    words = batch.select(bucket_start("landed_ts", interval_seconds).alias("interval_start"),
+    words = spread(batch).select(bucket_start("landed_ts", interval_seconds).alias("interval_start"),
                          F.explode(split_tokens("value")).alias("word"))
     counts = words.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n"))
     additive_table.write_delta(counts, f"{output_dir}/counts", batch_id)

@@ -1,12 +1,14 @@
 """Landing decoded data into typed, partitioned tables, replay-safe.
 
-Each micro-batch writes its rows into ``<table>/<day column>=<day>/batch_id=<id>``
-with dynamic partition overwrite, so a retried batch replaces exactly its own
-partitions.  Rows whose key is already stored by an earlier batch are dropped
-before the write (an anti-join restricted to the days the batch touches, which
-partition pruning turns into a scan of those days only), and repeats inside the
-batch are dropped too, so a replayed or re-landed input file adds no row twice.
-Rejected input goes to ``<quarantine>/batch_id=<id>``.
+Each micro-batch writes its rows into its own folder
+``<table>/batch_id=<id>/<day column>=<day>``, overwriting only that batch folder,
+so a retried batch replaces exactly its own rows and nothing else in the table is
+ever rewritten.  Readers see both ``batch_id`` and the day as partition columns,
+so filters on the day prune the scan.  Rows whose key is already stored by an
+earlier batch are dropped before the write (an anti-join restricted to the days
+and key range the batch touches), and repeats inside the batch are dropped too,
+so a replayed or re-landed input file adds no row twice.  Rejected input goes to
+``<quarantine>/batch_id=<id>``.
 """
 
 from __future__ import annotations
@@ -56,9 +58,7 @@ def append_new_rows(rows: DataFrame, table: str, keys: list[str], day_col: str,
             if range_key and b.lo is not None:
                 stored = stored.where(F.col(range_key).between(b.lo, b.hi))
             fresh = fresh.join(stored.select(*keys, day_col), keys + [day_col], "left_anti")
-    (fresh.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col, "batch_id")
-     .parquet(table))
+    write_batch(fresh, table, batch_id, partition_by=(day_col,))
 
 
 def _read_stored(spark: SparkSession, table: str) -> DataFrame | None:
