@@ -12,30 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_text import (barrier, ends_as_object, has_key, object_text_ok,
-                                         parse, parsed_ok)
+from adtally.functions.json_text import CORRUPT, barrier, ends_as_object, has_key, parse
 
 
 def nested_campaign_ids(lines: DataFrame, default: str = "") -> DataFrame:
     """One row per line: campaign_id and ``reject_reason``."""
     keep = ("file_name", "line_no")
-    # Each level is read as text, so a level of the wrong type never spoils the
-    # parse of the line; the next level is parsed only from an object's text.
-    outer = barrier(lines, F.struct(F.col("value").alias("v"),
-                                    parse(F.col("value"), "body STRING").alias("j")),
-                    "_p", *keep)
-    ok = parsed_ok(F.col("_p.j")) & ends_as_object(F.col("_p.v"))
-    body = F.col("_p.j.body")
-    body_obj = object_text_ok(body)
-    bytes_text = F.when(body_obj, parse(body, "bytes STRING")["bytes"])
-    staged = outer.select(*keep, ok.alias("ok"), bytes_text.alias("bytes_text"))
-    b = F.col("bytes_text")
-    bytes_obj = object_text_ok(b)
-    value = (F.when(~bytes_obj, F.lit(None).cast("string"))
-             .when(has_key(b, "campaign_id"), parse(b, "campaign_id STRING")["campaign_id"])
-             .otherwise(F.lit(default)))
-    return staged.select(*keep, F.when(F.col("ok"), value).alias("campaign_id"),
-                         F.when(~F.col("ok"), F.lit("bad_json")).alias("reject_reason"))
+    # One parse with the nested shape.  A body or bytes of another type (a string,
+    # a number, an array) makes Spark flag the record; such lines get a second,
+    # all-text parse only to tell valid JSON from malformed text.
+    parsed = barrier(lines, F.struct(
+        F.col("value").alias("v"),
+        parse(F.col("value"), "body STRUCT<bytes: STRUCT<campaign_id: STRING>>").alias("j")),
+        "_p", *keep)
+    j, v = F.col("_p.j"), F.col("_p.v")
+    flagged = F.coalesce(j[CORRUPT].isNotNull(), F.lit(False))
+    fallback = F.when(flagged, parse(v, "body STRING"))
+    ok = (F.coalesce(j.isNotNull() & (~flagged | (fallback.isNotNull()
+                                                  & fallback[CORRUPT].isNull())), F.lit(False))
+          & ends_as_object(v))
+    bytes_obj = ~flagged & j["body"]["bytes"].isNotNull()
+    value = j["body"]["bytes"]["campaign_id"]
+    # Absent and explicit null both read as null; the key is looked up only then.
+    present = has_key(F.get_json_object(v, "$.body.bytes"), "campaign_id")
+    campaign = (F.when(~bytes_obj, F.lit(None).cast("string"))
+                .when(value.isNotNull(), value)
+                .when(present, F.lit(None).cast("string"))
+                .otherwise(F.lit(default)))
+    return parsed.select(*keep, F.when(ok, campaign).alias("campaign_id"),
+                         F.when(~ok, F.lit("bad_json")).alias("reject_reason"))
 
 
 def nested_campaign_counts(lines: DataFrame) -> DataFrame:

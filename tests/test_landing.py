@@ -115,6 +115,9 @@ NESTED = [
     ('{"body":"text"}', None, None),
     ('{"Body":{"bytes":{"campaign_id":"7"}}}', None, None),
     ('{"body":{"bytes":{"campaign_id":16988}}}', "16988", None),
+    ('{"body":"{\\"bytes\\":{}}"}', None, None),
+    ('{"body":{"bytes":"{}"}}', None, None),
+    ('{"body":{"bytes":[1]},"ccrid":"x"}', None, None),
     ('{"body":{"bytes":{"campaign_id":"1"', None, "bad_json"),
     ('', None, "bad_json"),
 ]
