@@ -12,6 +12,8 @@ restarted query reads only files it has not committed.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,23 @@ def _opts(reader, glob: str | None, max_files: int | None, latest_first: bool =
     return reader
 
 
+def _since(df: DataFrame, since: datetime | str | None) -> DataFrame:
+    """Keep rows of files modified at or after ``since`` (file metadata, per file)."""
+    if since is None:
+        return df
+    return df.where(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
+
+
 def envelope_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed envelopes in ``folder`` as a stream (Parquet, fixed schema)."""
+                    max_files_per_trigger: int | None = None,
+                    since: datetime | str | None = None) -> DataFrame:
+    """Landed envelopes in ``folder`` as a stream (Parquet, fixed schema).
+
+    ``since`` skips files last modified before that time, for a stream that should
+    ignore what had landed before it started.
+    """
     reader = _opts(spark.readStream.schema(ENVELOPE), glob, max_files_per_trigger)
-    return reader.parquet(folder)
+    return _since(reader.parquet(folder), since).select(*ENVELOPE.fieldNames())
 
 
 def line_table_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -44,17 +58,17 @@ def line_table_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 def text_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     recursive: bool = True) -> DataFrame:
+                     recursive: bool = True, since: datetime | str | None = None) -> DataFrame:
     """Text files landing in ``folder`` as lines: file_name, landed_ts, value.
 
     ``file_name`` is the file's path and ``landed_ts`` its modification time, so a
     whole file belongs to one landing instant.  Line numbers are not available
-    from a text source.
+    from a text source.  ``since`` skips files last modified before that time.
     """
     reader = _opts(spark.readStream.format("text"), glob, max_files_per_trigger)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    lines = reader.load(folder)
+    lines = _since(reader.load(folder), since)
     return lines.select(F.col("_metadata.file_path").alias("file_name"),
                         F.col("_metadata.file_modification_time").alias("landed_ts"),
                         "value")

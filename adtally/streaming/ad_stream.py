@@ -26,7 +26,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
@@ -63,6 +63,11 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
     decoded = ads.decode_envelopes(spread(batch), *_ENVELOPE_COLS)
     if strict:
         decoded = ads.fail_on_reject(decoded)
+    # Envelope and reject counts of the batch, gathered while the deltas are
+    # written rather than by another pass.
+    seen = Observation(f"envelopes_{batch_id}")
+    decoded = decoded.observe(seen, F.count(F.lit(1)).alias("envelopes"),
+                              F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         deltas = rollups.interval_metrics(decoded, interval_seconds, exact=True)
@@ -78,8 +83,11 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
             lines = ads.report_lines(written.select(
                 "ccrid", *COUNTERS, *[F.col(m).cast("double").alias(m) for m in ("cost", "revenue")]))
             stamp = datetime.now(timezone.utc)
+            counts = seen.get
             preview(lines, preview_rows, printer,
-                    banner=f"-------- batch {batch_id} at {stamp:%Y-%m-%d %H:%M:%S} --------")
+                    banner=(f"-------- batch {batch_id} at {stamp:%Y-%m-%d %H:%M:%S}: "
+                            f"{counts.get('envelopes', 0)} envelopes, "
+                            f"{counts.get('rejected', 0)} rejected --------"))
     finally:
         decoded.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:

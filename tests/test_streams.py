@@ -80,6 +80,7 @@ def test_restart_reads_only_new_files(spark, sf001, tmp_path):
     ad_stream.start_ad_metrics_stream(spark, landing, out, ck, 5, max_files_per_trigger=1,
                                       available_now=True, printer=lines.append).awaitTermination()
     assert any("CloudObject{" in line for line in lines)
+    assert any(" envelopes, " in line and " rejected" in line for line in lines)
     first = _rows(ad_stream.interval_deltas(spark, out))
     shutil.copy(names[2], landing)
     ad_stream.start_ad_metrics_stream(spark, landing, out, ck, 5, max_files_per_trigger=1,
@@ -233,3 +234,17 @@ def test_compaction_keeps_results(spark, sf001, staged, tmp_path):
     exp = rollups.interval_metrics(ads.decode_envelopes(env), 5)
     got = ad_stream.interval_results(spark, out)
     assert _rows(got) == _rows(exp.select(*got.columns))
+
+
+def test_text_stream_from_file_uri_and_since(spark, tmp_path):
+    folder = str(tmp_path / "text")
+    # Made-up landed text files; the first is older than the stream's start.
+    _write_text_files(folder, [("old.txt", ["x x"]), ("new.txt", ["y"])])
+    old = os.path.join(folder, "old.txt")
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    since = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    stream = text_file_stream(spark, "file://" + folder, since=since)
+    file_streams.start_word_count_stream(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                         1, available_now=True, printer=_silent).awaitTermination()
+    got = file_streams.count_results(spark, str(tmp_path / "out"), "word")
+    assert {r.word: r.n for r in got.collect()} == {"y": 1}
