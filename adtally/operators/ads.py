@@ -1,6 +1,7 @@
 """Ad envelopes: validate, decode, turn into measures and aggregate per creative.
 
-Routing by event type (the header ``type``):
+Routing by event type (the header ``type``), held as data in
+``adtally.schemas.ROUTES`` and turned into expressions here:
 
 =========== ================== ========== ===============================
 type        creative id        counter    money
@@ -30,7 +31,7 @@ from adtally.functions.amounts import SUM_TYPE, parse_amount, zero_amount
 from adtally.functions.envelope import body_text, epoch_millis_ts, header
 from adtally.functions.javafmt import report_line
 from adtally.functions.json_text import CORRUPT, barrier, parse
-from adtally.schemas import COUNTERS, EVENT_TYPES, MONEY
+from adtally.schemas import COUNTERS, EVENT_TYPES, MONEY, ROUTES
 
 # One parse serves every field: `params` as a struct (the normal shape) plus the
 # flat top-level fields of a BID.  Every leaf is a STRING, so numbers, booleans and
@@ -77,21 +78,26 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
                          F.lit(False))
     params_obj = F.coalesce(~flagged & j["params"].isNotNull(), F.lit(False))
     t = F.col("type")
-    is_bid = t == "BID"
+    flat_types = [name for name, r in ROUTES.items() if r["payload"] is None]
+    is_flat = t.isin(*flat_types)
 
     def top(field: str) -> Column:
         return F.when(flagged, fallback[field]).otherwise(j[field])
 
     def routed(field: str) -> Column:
-        return F.when(is_bid, top(field)).otherwise(j["params"][field])
-
-    raw_amount = (F.when(t == "WIN", j["params"]["price"])
-                  .when(t == "CONVERSION", j["params"]["payout"]))
+        return F.when(is_flat, top(field)).otherwise(j["params"][field])
+
+    raw_amount = F.lit(None).cast("string")
+    money_types = []
+    for name, r in ROUTES.items():
+        if r["money"] is not None:
+            raw_amount = F.when(t == name, j["params"][r["money"][1]]).otherwise(raw_amount)
+            money_types.append(name)
     amount = parse_amount(raw_amount)
     reason = (F.when(~F.coalesce(t.isin(*EVENT_TYPES), F.lit(False)), "bad_type")
               .when(~json_ok, "bad_json")
-              .when(~is_bid & ~params_obj, "missing_params")
-              .when(t.isin("WIN", "CONVERSION") & amount.isNull(), "bad_amount"))
+              .when(~is_flat & ~params_obj, "missing_params")
+              .when(t.isin(*money_types) & amount.isNull(), "bad_amount"))
     # Reason and fields are computed in one projection, where common parts (the
     # amount parse, the fallback) are evaluated once per row.
     fields = parsed.select(*keep, "type", reason.alias("_reason"),
@@ -120,15 +126,22 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNull())
 
 
+def _types_for_counter(counter: str) -> list[str]:
+    return [name for name, r in ROUTES.items() if r["counter"] == counter]
+
+
+def _types_for_money(measure: str) -> list[str]:
+    return [name for name, r in ROUTES.items() if r["money"] and r["money"][0] == measure]
+
+
 def measure_columns() -> list[Column]:
     """The seven measures of one accepted envelope (counters 0/1, money exact)."""
     t = F.col("type")
-    counters = [F.when(t == name.upper(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(name)
-                for name in COUNTERS]
-    return counters + [
-        F.when(t == "WIN", F.col("amount")).otherwise(zero_amount()).alias("cost"),
-        F.when(t == "CONVERSION", F.col("amount")).otherwise(zero_amount()).alias("revenue"),
-    ]
+    counters = [F.when(t.isin(*_types_for_counter(c)), F.lit(1)).otherwise(F.lit(0))
+                .cast("bigint").alias(c) for c in COUNTERS]
+    money = [F.when(t.isin(*_types_for_money(m)), F.col("amount")).otherwise(zero_amount())
+             .alias(m) for m in MONEY]
+    return counters + money
 
 
 def ad_measures(envelopes: DataFrame) -> DataFrame:
@@ -146,10 +159,11 @@ def measure_aggs(exact: bool = False) -> list[Column]:
     returned as double unless ``exact`` (for deltas that will be summed again).
     """
     t = F.col("type")
-    aggs = [F.count_if(t == name.upper()).alias(name) for name in COUNTERS]
-    for name, kind in (("cost", "WIN"), ("revenue", "CONVERSION")):
-        total = F.sum(F.when(t == kind, F.col("amount")).otherwise(zero_amount())).cast(SUM_TYPE)
-        aggs.append((total if exact else total.cast("double")).alias(name))
+    aggs = [F.count_if(t.isin(*_types_for_counter(c))).alias(c) for c in COUNTERS]
+    for m in MONEY:
+        total = F.sum(F.when(t.isin(*_types_for_money(m)), F.col("amount"))
+                      .otherwise(zero_amount())).cast(SUM_TYPE)
+        aggs.append((total if exact else total.cast("double")).alias(m))
     return aggs
 
 

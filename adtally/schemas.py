@@ -8,8 +8,19 @@ from pyspark.sql.types import (ArrayType, BinaryType, DateType, DoubleType, Long
                                MapType, StringType, StructField, StructType,
                                TimestampType)
 
+# How each event type is read and counted: the payload object holding its fields
+# ("params" for the wrapped object, None for the flat top level), the counter it
+# sets, and the money measure it feeds with which payload field.
+ROUTES = {
+    "IMPRESSION": {"payload": "params", "counter": "impression", "money": None},
+    "CLICK": {"payload": "params", "counter": "click", "money": None},
+    "CONVERSION": {"payload": "params", "counter": "conversion", "money": ("revenue", "payout")},
+    "WIN": {"payload": "params", "counter": "win", "money": ("cost", "price")},
+    "BID": {"payload": None, "counter": "bid", "money": None},
+}
+
 # Event types an envelope may carry in its `type` header, exactly as spelled.
-EVENT_TYPES = ("IMPRESSION", "CLICK", "CONVERSION", "WIN", "BID")
+EVENT_TYPES = tuple(ROUTES)
 
 # Reasons an envelope is set aside, in the order they are tested.
 REJECT_REASONS = ("bad_type", "bad_json", "missing_params", "bad_amount")
