@@ -248,3 +248,48 @@ def test_text_stream_from_file_uri_and_since(spark, tmp_path):
                                          1, available_now=True, printer=_silent).awaitTermination()
     got = file_streams.count_results(spark, str(tmp_path / "out"), "word")
     assert {r.word: r.n for r in got.collect()} == {"y": 1}
+
+
+@pytest.fixture(scope="module")
+def stream_rows(spark, sf001):
+    from adtally.plans import streams
+    return streams.ad_metrics_stream(spark, sf001).collect()
+
+
+def test_restart_is_stream_after_committed_point(spark, sf001, stream_rows):
+    from adtally.plans import streams
+    cut = dt.datetime(2024, 1, 21, 6, tzinfo=UTC)
+    got = sorted((tuple(r) for r in streams.ad_metrics_restart(spark, sf001).collect()), key=repr)
+    exp = sorted((tuple(r) for r in stream_rows if r.interval_start.astimezone(UTC) >= cut),
+                 key=repr)
+    assert got == exp and got
+
+
+def test_batch_preview_laws(spark, sf001, stream_rows):
+    from adtally.functions.javafmt import report_line
+    from adtally.plans import streams
+    preview = streams.batch_preview(spark, sf001).collect()
+    stream = spark.createDataFrame(stream_rows)
+    valid = {(r.interval_start, r.line) for r in
+             stream.select("interval_start", report_line(F.col("ccrid")).alias("line")).collect()}
+    sizes, got = {}, {}
+    for r in stream_rows:
+        sizes[r.interval_start] = sizes.get(r.interval_start, 0) + 1
+    for r in preview:
+        assert (r.interval_start, r.line) in valid
+        got.setdefault(r.interval_start, []).append(r.line)
+    assert set(got) == set(sizes)
+    for k, n in sizes.items():
+        assert len(got[k]) == min(10, n) == len(set(got[k]))
+
+
+def test_dedup_stream_sums_to_dedup_metrics(spark, sf001):
+    from adtally.plans import ads as ad_plans
+    from adtally.plans import streams
+    per_interval = streams.ad_metrics_stream_dedup(spark, sf001)
+    summed = per_interval.groupBy("ccrid").agg(
+        *[F.sum(c).alias(c) for c in ("click", "impression", "win", "bid", "conversion")])
+    got = {r.ccrid: tuple(r)[1:] for r in summed.collect()}
+    exp = {r.ccrid: (r.click, r.impression, r.win, r.bid, r.conversion)
+           for r in ad_plans.ad_metrics_dedup(spark, sf001).collect()}
+    assert got == exp
