@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library relies on.  UTC makes every day, hour and
 # interval bucket a UTC bucket; AQE re-plans joins and coalesces small shuffles at
-# run time and splits skewed join partitions.
+# run time and splits skewed join partitions; RocksDB keeps large streaming state
+# (the dedup stream remembers every envelope) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
