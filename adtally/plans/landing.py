@@ -78,8 +78,9 @@ def nested_campaign_counts(spark, data_dir):
 
 
 def _all_landed(spark, data_dir, names=("records", "text", "nested")):
+    # File summaries only hash lines, so the raw scans are used without spreading.
     tables = {"records": "record_lines", "text": "text_lines", "nested": "nested_lines"}
-    return files.landed_lines({n: _lines(spark, data_dir, tables[n]) for n in names})
+    return files.landed_lines({n: read_table(spark, data_dir, tables[n]) for n in names})
 
 
 def relanded_files(spark, data_dir):
