@@ -187,15 +187,15 @@ def totals_export(spark, data_dir):
 # Oracle SQL for DuckDB over the tables registered as views.  These cover queries
 # that need no JSON decoding, so DuckDB's own JSON dialect cannot differ.
 STREAM_BATCH_COUNTS_SQL = """
-SELECT make_timestamp(CAST(floor(epoch_us(arrival_ts) / 5000000) AS BIGINT) * 5000000)
-         AS interval_start,
+SELECT timezone('UTC', make_timestamp(CAST(floor(epoch_us(arrival_ts) / 5000000) AS BIGINT)
+                                       * 5000000)) AS interval_start,
        count(*) AS n
 FROM ad_envelopes
 GROUP BY 1
 """
 
 HOURLY_TYPE_COUNTS_SQL = """
-SELECT date_trunc('hour', arrival_ts) AS hour_start,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', arrival_ts))) AS hour_start,
        map_extract(headers, 'type')[1] AS type,
        count(*) AS n
 FROM ad_envelopes
@@ -221,8 +221,8 @@ SELECT delivery_id, arrival_ts,
        map_extract(headers, 'type')[1] AS type,
        map_extract(headers, 'host')[1] AS host,
        CASE WHEN regexp_full_match(map_extract(headers, 'timestamp')[1], '[+-]?[0-9]+')
-            THEN try(make_timestamp(
-                   TRY_CAST(map_extract(headers, 'timestamp')[1] AS BIGINT) * 1000))
+            THEN timezone('UTC', try(make_timestamp(
+                   TRY_CAST(map_extract(headers, 'timestamp')[1] AS BIGINT) * 1000)))
        END AS event_ts,
        try(decode(body)) AS body_text
 FROM ad_envelopes

@@ -154,7 +154,7 @@ QUALIFY rank <= 100
 
 WORD_COUNTS_BY_DAY_SQL = """
 WITH parts AS (
-  SELECT CAST(landed_ts AS DATE) AS day,
+  SELECT CAST(timezone('UTC', landed_ts) AS DATE) AS day,
          CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, ' '), ' ') END AS words
   FROM text_lines
@@ -264,7 +264,7 @@ GROUP BY 1
 """
 
 JSON_FIELD_COUNTS_BY_DAY_SQL = f"""
-SELECT CAST(landed_ts AS DATE) AS day, {_record_text_sql('error', "''")} AS error,
+SELECT CAST(timezone('UTC', landed_ts) AS DATE) AS day, {_record_text_sql('error', "''")} AS error,
        count(*) AS n
 FROM record_lines WHERE {RECORD_ACCEPTED_SQL}
 GROUP BY 1, 2

@@ -135,8 +135,8 @@ def ad_metrics_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Oracle SQL for DuckDB over the tables registered as views.
 JSON_FIELD_COUNT_STREAM_SQL = f"""
-SELECT make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT) * 1000000)
-         AS interval_start,
+SELECT timezone('UTC', make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT)
+                                       * 1000000)) AS interval_start,
        error, count(*) AS n
 FROM (SELECT r.landed_ts, d.error
       FROM ({landing.JSON_DEFAULTS_SQL}) d
@@ -147,8 +147,8 @@ GROUP BY 1, 2
 
 WORD_COUNT_STREAM_SQL = """
 WITH parts AS (
-  SELECT make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT) * 1000000)
-           AS interval_start,
+  SELECT timezone('UTC', make_timestamp(CAST(floor(epoch_us(landed_ts) / 1000000) AS BIGINT)
+                                         * 1000000)) AS interval_start,
          CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, ' '), ' ') END AS words
   FROM text_lines
@@ -159,7 +159,7 @@ GROUP BY 1, 2
 """
 
 RECORD_TABLE_INGEST_SQL = f"""
-SELECT d.file_name, d.line_no, CAST(r.landed_ts AS DATE) AS landed_day,
+SELECT d.file_name, d.line_no, CAST(timezone('UTC', r.landed_ts) AS DATE) AS landed_day,
        d.age, d.name, d.messages, d.error
 FROM ({landing.JSON_DEFAULTS_SQL}) d
 JOIN record_lines r USING (file_name, line_no)

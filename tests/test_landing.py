@@ -149,12 +149,13 @@ def test_relanded_files_small(spark):
     assert got == [("b", "a")]
 
 
-def _duck(folder):
+def _duck(folder, zone: str = "UTC"):
+    """DuckDB over the tables; the oracle SQL must not depend on the session zone."""
     con = duckdb.connect()
     for name in ("ad_envelopes", "record_lines", "text_lines", "nested_lines",
                  "committed_files", "creative_daily_totals"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     return con
 
 

@@ -30,3 +30,11 @@ def test_oracle(spark, sf001, name):
 def test_oracle_odd_rows(spark, odd, name):
     fn, sql = ORACLES[name]
     assert _norm(fn(spark, odd).collect()) == _norm(_duck(odd).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["stream_batch_counts", "hourly_type_counts", "envelope_fields",
+                                  "json_field_count_stream", "record_table_ingest"])
+def test_oracle_independent_of_duckdb_zone(spark, sf001, name):
+    fn, sql = ORACLES[name]
+    got = _norm(fn(spark, sf001).collect())
+    assert got == _norm(_duck(sf001, "America/New_York").execute(sql).fetchall())
