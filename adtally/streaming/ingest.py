@@ -116,7 +116,8 @@ def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine
         rows = records.accepted_records(decoded).select(
             "file_name", "line_no", utc_day("landed_ts").alias("landed_day"),
             *records.RECORD_FIELDS)
-        append_new_rows(rows, table, ["file_name", "line_no"], "landed_day", batch_id)
+        append_new_rows(rows, table, ["file_name", "line_no"], "landed_day", batch_id,
+                        range_key="file_name")
         write_batch(decoded.where(F.col("reject_reason").isNotNull())
                     .select(*keep, "reject_reason"), quarantine, batch_id)
     finally:

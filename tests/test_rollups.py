@@ -265,3 +265,107 @@ def test_creative_activity_span_brute(spark, decoded, rows):
         per[r["ccrid"]].append(r["arrival"])
     exp = {k: (min(v), max(v), len({t.date() for t in v}), len(v)) for k, v in per.items()}
     assert got == exp
+
+
+def _sums(rows, key):
+    out = defaultdict(lambda: [0, 0, 0, 0, 0, Decimal(0), Decimal(0)])
+    idx = {"CLICK": 0, "IMPRESSION": 1, "WIN": 2, "BID": 3, "CONVERSION": 4}
+    for r in _accepted(rows):
+        s = out[key(r)]
+        s[idx[r["type"]]] += 1
+        if r["type"] == "WIN":
+            s[5] += r["amount"]
+        if r["type"] == "CONVERSION":
+            s[6] += r["amount"]
+    return {k: tuple(v[:5]) + (float(v[5]), float(v[6])) for k, v in out.items()}
+
+
+def _measures(r):
+    return (r.click, r.impression, r.win, r.bid, r.conversion, r.cost, r.revenue)
+
+
+def test_campaign_metrics_brute(spark, decoded, rows):
+    got = {r.campaign_id: _measures(r) for r in rollups.campaign_metrics(decoded).collect()}
+    assert got == _sums(rows, lambda r: r["campaign_id"])
+
+
+def test_campaign_daily_spend_brute(spark, decoded, rows):
+    got = {(r.campaign_id, r.day): (r.win, r.conversion, r.cost, r.revenue, r.margin)
+           for r in rollups.campaign_daily_spend(decoded).collect()}
+    exp = _sums(rows, lambda r: (r["campaign_id"], r["arrival"].date()))
+    assert got == {k: (v[2], v[4], v[5], v[6], float(Decimal(str(v[6])) - Decimal(str(v[5]))))
+                   for k, v in exp.items()}
+
+
+def test_event_time_hourly_brute(spark, env, rows):
+    from adtally.functions.envelope import epoch_millis_ts, header
+    dec = ads.decode_envelopes(env.select("*", epoch_millis_ts(header("headers", "timestamp"))
+                                          .alias("event_ts")), "event_ts")
+    got = {(r.event_hour.astimezone(UTC), r.ccrid): _measures(r)
+           for r in rollups.event_time_hourly(dec).collect()}
+
+    def hour(r):
+        ms = r["headers"].get("timestamp")
+        if ms is None or not ms.lstrip("+-").isdigit():
+            return None
+        t = dt.datetime.fromtimestamp(int(ms) // 1000, UTC)
+        return t.replace(minute=0, second=0)
+    timed = [r for r in rows if hour(r) is not None]
+    assert got == _sums(timed, lambda r: (hour(r), r["ccrid"]))
+
+
+def test_creative_rates(spark, env):
+    metrics = {r.ccrid: r for r in ads.ad_metrics(env).collect()}
+    for r in rollups.creative_rates(ads.ad_metrics(env)).collect():
+        m = metrics[r.ccrid]
+        assert r.ctr == (m.click / m.impression if m.impression else None)
+        assert r.win_rate == (m.win / m.bid if m.bid else None)
+        assert r.conversion_rate == (m.conversion / m.click if m.click else None)
+        assert r.margin == pytest.approx(m.revenue - m.cost)
+
+
+def test_collector_and_validation_counts(spark, env, rows):
+    from adtally.functions.envelope import header
+    dec = ads.decode_envelopes(env.select("*", header("headers", "host").alias("host")),
+                               "delivery_id", "arrival_ts", "host")
+    got = {(r.host, r.hour_start.astimezone(UTC)): (r.envelopes, r.rejected)
+           for r in monitor.collector_hourly_counts(dec).collect()}
+    exp = defaultdict(lambda: [0, 0])
+    for r in rows:
+        k = (r["headers"].get("host"), r["arrival"].replace(minute=0, second=0, microsecond=0))
+        exp[k][0] += 1
+        exp[k][1] += r["reason"] is not None
+    assert got == {k: tuple(v) for k, v in exp.items()}
+    summary = {(r.day, r.reject_reason): r.n for r in monitor.validation_summary(dec).collect()}
+    exp2 = defaultdict(int)
+    for r in rows:
+        exp2[(r["arrival"].date(), r["reason"])] += 1
+    assert summary == dict(exp2)
+
+
+def test_lag_quantile_ranks(spark, env, rows):
+    from adtally.functions.envelope import epoch_millis_ts, header
+    dec = ads.decode_envelopes(env.select("*", epoch_millis_ts(header("headers", "timestamp"))
+                                          .alias("event_ts")), "arrival_ts", "event_ts")
+    got = {r.type: r for r in monitor.lag_quantiles(dec).collect()}
+    lags = defaultdict(list)
+    for r in _accepted(rows):
+        ms = r["headers"].get("timestamp")
+        if ms is not None and ms.lstrip("+-").isdigit():
+            event = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=int(ms))
+            lags[r["type"]].append((r["arrival"] - event).total_seconds())
+    assert set(got) == set(lags)
+    for t, vals in lags.items():
+        assert got[t].n == len(vals)
+        for q, col in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")):
+            assert _rank_ok([round(v, 6) for v in vals], round(got[t][col], 6), q), (t, col)
+
+
+def test_type_counts_match_metrics(spark, env):
+    counts = defaultdict(dict)
+    for r in ads.ad_type_counts(env).collect():
+        counts[r.ccrid][r.type] = r.n
+    for m in ads.ad_metrics(env).collect():
+        c = counts[m.ccrid]
+        assert (c.get("CLICK", 0), c.get("IMPRESSION", 0), c.get("WIN", 0), c.get("BID", 0),
+                c.get("CONVERSION", 0)) == (m.click, m.impression, m.win, m.bid, m.conversion)
