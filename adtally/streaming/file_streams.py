@@ -30,6 +30,7 @@ from adtally.functions.tokens import split_tokens
 from adtally.operators import records
 from adtally.sinks import additive_table
 from adtally.sinks.batch_output import preview, write_batch
+from adtally.sources.landing import with_line_numbers
 from adtally.sources.tables import spread
 
 
@@ -52,7 +53,8 @@ def process_record_batch(batch: DataFrame, batch_id: int, output_dir: str,
                          interval_seconds: int = 1, field: str = "error",
                          preview_rows: int = 10, printer: Callable[[str], None] = print) -> None:
     """Count one micro-batch of record lines by ``field`` per landing interval."""
-    keep = [c for c in ("file_name", "line_no", "landed_ts", "value") if c in batch.columns]
+    batch = with_line_numbers(batch)
+    keep = ["file_name", "line_no", "landed_ts", "value"]
     decoded = records.decode_records(spread(batch), *keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.field_counts(

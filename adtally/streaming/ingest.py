@@ -24,6 +24,7 @@ from adtally.functions.buckets import utc_day
 from adtally.functions.envelope import epoch_millis_ts, header
 from adtally.operators import ads, records
 from adtally.sinks.batch_output import write_batch
+from adtally.sources.landing import with_line_numbers
 from adtally.sources.tables import spread
 
 
@@ -109,8 +110,9 @@ def start_event_ingest(stream: DataFrame, table: str, quarantine: str, checkpoin
 
 def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
                          name_default: str | None = None) -> None:
-    keep = [c for c in ("file_name", "line_no", "landed_ts", "value") if c in batch.columns]
-    decoded = records.decode_records(batch, *keep, name_default=name_default) \
+    keep = ["file_name", "line_no", "landed_ts", "value"]
+    decoded = records.decode_records(spread(with_line_numbers(batch)), *keep,
+                                     name_default=name_default) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = records.accepted_records(decoded).select(

@@ -293,3 +293,40 @@ def test_dedup_stream_sums_to_dedup_metrics(spark, sf001):
     exp = {r.ccrid: (r.click, r.impression, r.win, r.bid, r.conversion)
            for r in ad_plans.ad_metrics_dedup(spark, sf001).collect()}
     assert got == exp
+
+
+def test_record_ingest_rerun_without_checkpoint_adds_nothing(spark, tmp_path):
+    folder = str(tmp_path / "records")
+    # Made-up landed record files, one broken line among them.
+    _write_text_files(folder, [("r1.json", ['{"error":"true"}', '{"age":41}']),
+                               ("r2.json", ['{"name":"x"}', 'oops'])])
+    table, quarantine = str(tmp_path / "records_table"), str(tmp_path / "q")
+    for ck in ("ck1", "ck2"):  # the second run has lost the first run's checkpoint
+        ingest.start_record_ingest(text_file_stream(spark, folder), table, quarantine,
+                                   str(tmp_path / ck), available_now=True).awaitTermination()
+    rows = ingest.read_ingested(spark, table)
+    keys = sorted((os.path.basename(r.file_name), r.line_no) for r in rows.collect())
+    assert keys == [("r1.json", 1), ("r1.json", 2), ("r2.json", 1)]
+
+
+def test_number_lines_across_splits(tmp_path):
+    from pyspark.sql import SparkSession
+    from adtally.sources.landing import number_lines
+    spark = SparkSession.getActiveSession()
+    folder = str(tmp_path / "t")
+    # Made-up text files; the first is long enough to be cut into many splits.
+    long_lines = [f"line {i:03d} " + "x" * (i % 37) for i in range(300)] + ["", "last"]
+    _write_text_files(folder, [("a.txt", long_lines), ("b.txt", ["one", "", "three"])])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        raw = spark.read.text(folder).select(
+            F.col("_metadata.file_name").alias("file_name"), "value",
+            F.col("_metadata.file_block_start").alias("_block_start"))
+        assert raw.rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.value for r in number_lines(raw).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    exp = {("a.txt", i + 1): v for i, v in enumerate(long_lines)}
+    exp.update({("b.txt", i + 1): v for i, v in enumerate(["one", "", "three"])})
+    assert got == exp
