@@ -172,10 +172,23 @@ def ad_metrics_dedup(spark, data_dir):
 
 
 def creative_daily_upsert(spark, data_dir):
-    """Stored daily totals after adding this table's daily deltas (exact sums)."""
+    """Stored daily totals after adding this table's daily deltas (exact sums).
+
+    Runs the totals job: the stored totals seed the store, envelopes are read as a
+    stream, rejects go to quarantine, each batch's deltas are recorded once (a
+    retried batch replaces its own) and compacted into the next totals version.
+    """
+    from adtally.session import work_dir
+    from adtally.sinks import totals_store
+    from adtally.sources.landing import envelope_stream
+    from adtally.streaming.totals_stream import start_totals_stream
+    run = work_dir(spark, "creative_daily_upsert")
     stored = read_table(spark, data_dir, "creative_daily_totals")
-    deltas = rollups.daily_deltas(_decoded(spark, data_dir, "arrival_ts"), exact=True)
-    return totals.merge_totals(stored, deltas)
+    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    start_totals_stream(spark, stream, f"{run}/totals", f"{run}/quarantine",
+                        f"{run}/checkpoint", seed=stored, compact_every=1,
+                        available_now=True).awaitTermination()
+    return totals_store.current_totals(spark, f"{run}/totals")
 
 
 def totals_export(spark, data_dir):
