@@ -186,7 +186,7 @@ def creative_daily_upsert(spark, data_dir):
     stored = read_table(spark, data_dir, "creative_daily_totals")
     stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
     start_totals_stream(spark, stream, f"{run}/totals", f"{run}/quarantine",
-                        f"{run}/checkpoint", seed=stored, compact_every=1,
+                        f"{run}/checkpoint", seed=stored, compact_every=0,
                         available_now=True).awaitTermination()
     return totals_store.current_totals(spark, f"{run}/totals")
 
