@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.envelope import epoch_millis_ts, header
-from adtally.operators import ads, audience, monitor, redelivery, rollups, totals
+from adtally.operators import ads, anomalies, audience, monitor, redelivery, rollups, totals
+from adtally.session import work_dir
+from adtally.sinks import totals_store
+from adtally.sources.landing import envelope_stream
 from adtally.sources.tables import read_table, spread
+from adtally.streaming.totals_stream import start_totals_stream
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +182,6 @@ def creative_daily_upsert(spark, data_dir):
     stream, rejects go to quarantine, each batch's deltas are recorded once (a
     retried batch replaces its own) and compacted into the next totals version.
     """
-    from adtally.session import work_dir
-    from adtally.sinks import totals_store
-    from adtally.sources.landing import envelope_stream
-    from adtally.streaming.totals_stream import start_totals_stream
     run = work_dir(spark, "creative_daily_upsert")
     stored = read_table(spark, data_dir, "creative_daily_totals")
     stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
@@ -226,8 +226,7 @@ HAVING count(*) > 1
 
 def creative_anomalies(spark, data_dir):
     """Creative hours whose clicks, wins or spend depart from the last day's baseline."""
-    from adtally.operators.anomalies import creative_anomalies as flag
-    return flag(_decoded(spark, data_dir, "arrival_ts"), 24, 3.0)
+    return anomalies.creative_anomalies(_decoded(spark, data_dir, "arrival_ts"), 24, 3.0)
 
 ENVELOPE_FIELDS_SQL = """
 SELECT delivery_id, arrival_ts,
