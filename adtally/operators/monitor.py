@@ -61,9 +61,10 @@ def late_envelopes(fields: DataFrame, max_lag_s: int = 3600) -> DataFrame:
 
 
 def lag_quantiles(decoded: DataFrame, quantiles=(0.5, 0.9, 0.99),
-                  accuracy: int = 10_000) -> DataFrame:
+                  accuracy: int = 1_000) -> DataFrame:
     """Per event type: accepted envelopes with event time, and approximate lag
-    quantiles (each a lag present in the group; rank error about n/accuracy).
+    quantiles (each a lag present in the group; rank error at most n/accuracy, a
+    tenth of the 1 % allowed, from a summary whose size does not grow with n).
     """
     acc = decoded.where(F.col("reject_reason").isNull() & F.col("event_ts").isNotNull())
     q = F.percentile_approx(lag_seconds(), list(quantiles), accuracy)
