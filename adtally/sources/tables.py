@@ -25,13 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, max_factor: int = 8) -> DataFrame:
     """Spread an input with fewer partitions than the cluster has cores.
 
     Per-row JSON decoding is CPU-bound.  A small input held in one or two files
     would otherwise run on one or two cores; a round-robin repartition puts it on
-    all of them.  Large inputs already split into at least that many scan
-    partitions are returned unchanged, so no shuffle is ever added at scale.
+    more of them, at most ``max_factor`` times its scan partitions (so a small
+    micro-batch on a very large cluster is not shredded into tiny tasks) and at
+    most the number of cores.  Inputs already split into at least as many scan
+    partitions as there are cores are returned unchanged, so no shuffle is added
+    at scale.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -39,4 +42,6 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without a SparkContext handle (Spark Connect) keep the scan as is.
         return df
-    return df if partitions >= cores else df.repartition(cores)
+    if partitions >= cores:
+        return df
+    return df.repartition(min(cores, max(1, partitions) * max_factor))
