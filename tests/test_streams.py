@@ -330,3 +330,16 @@ def test_number_lines_across_splits(tmp_path):
     exp = {("a.txt", i + 1): v for i, v in enumerate(long_lines)}
     exp.update({("b.txt", i + 1): v for i, v in enumerate(["one", "", "three"])})
     assert got == exp
+
+
+def test_command_line_json_counts(spark, tmp_path):
+    from adtally.__main__ import main
+    folder = str(tmp_path / "records")
+    # Made-up landed record files.
+    _write_text_files(folder, [("r1.json", ['{"error":"true"}', '{}']),
+                               ("r2.json", ['{"error":"true"}'])])
+    main(["json-counts", "--input", folder, "--output", str(tmp_path / "out"),
+          "--checkpoint", str(tmp_path / "ck"), "--available-now"])
+    got = file_streams.count_results(spark, str(tmp_path / "out"), "error")
+    totals = {r.error: r.n for r in got.groupBy("error").agg(F.sum("n").alias("n")).collect()}
+    assert totals == {"true": 2, "": 1}
