@@ -192,7 +192,11 @@ def creative_daily_upsert(spark, data_dir):
 
 
 def totals_export(spark, data_dir):
-    """Insert-or-add statements that export the daily deltas to an SQL table."""
+    """Insert-or-add statements that export the daily deltas to an SQL table.
+
+    ``adtally.sinks.sql_export.export_deltas`` sends the same rows to a database as
+    parameterised statements, exactly once per batch even when tasks are retried.
+    """
     deltas = rollups.daily_deltas(_decoded(spark, data_dir, "arrival_ts"), exact=True)
     return totals.upsert_statements(deltas)
 
