@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import landing
 from adtally.session import work_dir
 from adtally.sources.landing import envelope_stream, line_table_stream
-from adtally.operators.rollups import running_totals
-from adtally.streaming import ad_stream, dedup, event_time, file_streams, ingest
+from adtally.streaming import (ad_stream, dedup, event_time, file_streams, ingest,
+                               running_totals)
 from adtally.streaming.counts import run_arrival_counts
 
 # The stopped run of the ad metrics stream had committed every envelope that
@@ -55,9 +55,16 @@ def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_creative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-creative totals over the stream's 5-second intervals."""
-    out = _run_ad_stream(spark, data_dir, "running_creative_totals", preview_rows=0)
-    return running_totals(ad_stream.interval_results(spark, out))
+    """Running per-creative totals at every 5-second interval, kept by a stateful stream.
+
+    The per-creative totals are carried from batch to batch in the checkpoint
+    folder; each interval's row is the creative's total up to and including it.
+    """
+    run = work_dir(spark, "running_creative_totals")
+    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    running_totals.start_running_totals_stream(stream, f"{run}/out", f"{run}/checkpoint", 5,
+                                               available_now=True).awaitTermination()
+    return running_totals.running_results(spark, f"{run}/out")
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -343,3 +343,17 @@ def test_command_line_json_counts(spark, tmp_path):
     got = file_streams.count_results(spark, str(tmp_path / "out"), "error")
     totals = {r.error: r.n for r in got.groupBy("error").agg(F.sum("n").alias("n")).collect()}
     assert totals == {"true": 2, "": 1}
+
+
+def test_running_totals_stream_keeps_state_across_batches(spark, sf001, staged, tmp_path):
+    from adtally.streaming import running_totals as rt
+    base, landing = staged
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = envelope_stream(spark, landing, max_files_per_trigger=1)
+    rt.start_running_totals_stream(stream, out, ck, 5, available_now=True).awaitTermination()
+    states = spark.read.parquet(os.path.join(ck, "running_state"))
+    assert sorted(r.batch_id for r in states.select("batch_id").distinct().collect()) == [0, 1, 2]
+    got = rt.running_results(spark, out)
+    env = read_table(spark, sf001, "ad_envelopes")
+    exp = rollups.running_totals(rollups.interval_metrics(ads.decode_envelopes(env), 5))
+    assert _rows(got) == _rows(exp.select(*got.columns))
