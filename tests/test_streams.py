@@ -357,3 +357,14 @@ def test_running_totals_stream_keeps_state_across_batches(spark, sf001, staged,
     env = read_table(spark, sf001, "ad_envelopes")
     exp = rollups.running_totals(rollups.interval_metrics(ads.decode_envelopes(env), 5))
     assert _rows(got) == _rows(exp.select(*got.columns))
+
+
+def test_running_totals_query_ends_at_metrics(spark, sf001):
+    from adtally.plans import ads as ad_plans
+    from adtally.plans import streams
+    run = streams.running_creative_totals(spark, sf001)
+    last = run.groupBy("ccrid").agg(F.max_by(F.struct(*run.columns[2:]), "interval_start")
+                                    .alias("m"))
+    got = {r.ccrid: tuple(r.m) for r in last.collect()}
+    exp = {r.ccrid: tuple(r)[1:] for r in ad_plans.ad_metrics(spark, sf001).collect()}
+    assert got == exp
