@@ -31,52 +31,42 @@ def fingerprint(df: DataFrame) -> DataFrame:
                                 F.lit(0x5bd1e995)).alias("fp2"))
 
 
-def copy_groups(envelopes: DataFrame, *extra: str) -> DataFrame:
-    """Exact groups of two or more copies.
-
-    Returns one row per member of every group: ``delivery_id``, ``arrival_ts`` and
-    ``extra`` columns, plus ``group_first`` (smallest delivery_id of the group),
-    ``group_copies``, the group's first and last arrival, and ``group_keep``, the
-    copy that arrived first (ties by smallest delivery_id).
-    """
-    fp = fingerprint(envelopes.select("delivery_id", "arrival_ts", "headers", "body", *extra))
-    repeated = fp.groupBy("fp1", "fp2").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select("fp1", "fp2")
-    candidates = fp.join(repeated, ["fp1", "fp2"], "left_semi")
-    key = [sorted_headers().alias("_h"), F.col("body").alias("_b")]
-    keyed = candidates.select("*", *key)
-    groups = keyed.groupBy("_h", "_b").agg(
-        F.min("delivery_id").alias("group_first"), F.count(F.lit(1)).alias("group_copies"),
-        F.min("arrival_ts").alias("group_first_arrival"),
-        F.max("arrival_ts").alias("group_last_arrival"),
-        F.min(F.struct("arrival_ts", "delivery_id"))["delivery_id"].alias("group_keep"),
-    ).where(F.col("group_copies") > 1)
-    return keyed.join(groups, ["_h", "_b"], "inner").drop("_h", "_b", "fp1", "fp2",
-                                                          "headers", "body")
-
-
 def redelivered_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per group of copies: first delivery, count and arrival span."""
-    fp = fingerprint(envelopes.select("delivery_id", "arrival_ts", "headers", "body"))
-    repeated = fp.groupBy("fp1", "fp2").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select("fp1", "fp2")
-    candidates = fp.join(repeated, ["fp1", "fp2"], "left_semi")
-    return (candidates.groupBy(sorted_headers().alias("_h"), F.col("body").alias("_b"))
+    candidates = _candidates(envelopes)
+    return (candidates.groupBy("fp1", "fp2", sorted_headers().alias("_h"),
+                               F.col("body").alias("_b"))
             .agg(F.min("delivery_id").alias("first_delivery_id"),
                  F.count(F.lit(1)).alias("copies"),
                  F.min("arrival_ts").alias("first_arrival_ts"),
                  F.max("arrival_ts").alias("last_arrival_ts"))
-            .where(F.col("copies") > 1).drop("_h", "_b"))
+            .where(F.col("copies") > 1).drop("fp1", "fp2", "_h", "_b"))
+
+
+def _candidates(envelopes: DataFrame) -> DataFrame:
+    """Envelopes whose fingerprint occurs more than once (a small share of all)."""
+    fp = fingerprint(envelopes.select("delivery_id", "arrival_ts", "headers", "body"))
+    repeated = fp.groupBy("fp1", "fp2").agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > 1).select("fp1", "fp2")
+    return fp.join(repeated, ["fp1", "fp2"], "left_semi")
 
 
 def later_copies(envelopes: DataFrame) -> DataFrame:
     """delivery_ids of copies that are not the first of their group.
 
     The first copy is the one with the earliest arrival, ties by smallest
-    delivery_id.
+    delivery_id.  Candidates are grouped by fingerprint and full content, which
+    keeps the result exact; the kept copy of each group comes out of that
+    aggregation (partial per task, so a hot group of copies collapses early), and
+    every other candidate is a later copy: an anti-join on delivery_id, a plain
+    long key, rather than a join on the content.
     """
-    members = copy_groups(envelopes)
-    return members.where(F.col("delivery_id") != F.col("group_keep")).select("delivery_id")
+    candidates = _candidates(envelopes)
+    keeps = candidates.groupBy("fp1", "fp2", sorted_headers().alias("_h"),
+                               F.col("body").alias("_b")).agg(
+        F.min(F.struct("arrival_ts", "delivery_id"))["delivery_id"].alias("delivery_id"))
+    return candidates.select("delivery_id").join(keeps.select("delivery_id"), "delivery_id",
+                                                 "left_anti")
 
 
 def without_later_copies(envelopes: DataFrame) -> DataFrame:
