@@ -1,4 +1,8 @@
-"""Time buckets aligned to 1970-01-01 00:00:00 UTC."""
+"""Time buckets aligned to 1970-01-01 00:00:00 UTC.
+
+All buckets are computed from epoch microseconds, so days and hours are UTC days
+and hours even when the session time zone is not UTC.
+"""
 
 from __future__ import annotations
 
@@ -16,15 +20,18 @@ def bucket_start(ts: Column | str, seconds: int) -> Column:
     Integer arithmetic on epoch microseconds, so it is exact for any length and
     for times before 1970 (floor, not truncation).
     """
-    width = int(seconds * 1_000_000)
+    width = F.lit(int(seconds * 1_000_000)).cast("bigint")
     micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(micros / F.lit(width)).cast("bigint") * F.lit(width))
+    return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
 def utc_day(ts: Column | str) -> Column:
-    """UTC calendar day of a timestamp (the session time zone must be UTC)."""
-    return F.to_date(F.date_trunc("day", _col(ts)))
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    width = F.lit(86_400_000_000).cast("bigint")
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(((micros - F.pmod(micros, width)) / width).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
-    return F.date_trunc("hour", _col(ts))
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return bucket_start(ts, 3600)

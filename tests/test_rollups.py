@@ -369,3 +369,16 @@ def test_type_counts_match_metrics(spark, env):
         c = counts[m.ccrid]
         assert (c.get("CLICK", 0), c.get("IMPRESSION", 0), c.get("WIN", 0), c.get("BID", 0),
                 c.get("CONVERSION", 0)) == (m.click, m.impression, m.win, m.bid, m.conversion)
+
+
+def test_buckets_ignore_session_time_zone(spark, decoded):
+    utc = {tuple(r) for r in rollups.daily_deltas(decoded).collect()}
+    hourly_utc = {tuple(r) for r in monitor.validation_summary(decoded).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = {tuple(r) for r in rollups.daily_deltas(decoded).collect()}
+        hourly = {tuple(r) for r in monitor.validation_summary(decoded).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == utc and hourly == hourly_utc
