@@ -6,6 +6,8 @@ and hours even when the session time zone is not UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,12 @@ def utc_day(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC hour holding a timestamp, whatever the session time zone."""
     return bucket_start(ts, 3600)
+
+
+def utc_instant(value: datetime | str) -> Column:
+    """A literal instant; text and naive datetimes are read as UTC, not session time."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.lit(value).cast("timestamp")

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.buckets import utc_instant
 from adtally.schemas import ENVELOPE, LANDED_LINE
 
 BLOCK_START = "_block_start"
@@ -36,7 +37,7 @@ def _since(df: DataFrame, since: datetime | str | None) -> DataFrame:
     """Keep rows of files modified at or after ``since`` (file metadata, per file)."""
     if since is None:
         return df
-    return df.where(F.col("_metadata.file_modification_time") >= F.lit(since).cast("timestamp"))
+    return df.where(F.col("_metadata.file_modification_time") >= utc_instant(since))
 
 
 def envelope_stream(spark: SparkSession, folder: str, glob: str | None = None,

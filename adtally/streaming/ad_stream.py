@@ -33,6 +33,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
                                TimestampType)
 
 from adtally.operators import ads, rollups
+from adtally.functions.buckets import utc_instant
 from adtally.functions.javafmt import report_line
 from adtally.schemas import COUNTERS
 from adtally.sinks import additive_table
@@ -110,7 +111,7 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
     """
     stream = envelope_stream(spark, input_dir, glob, max_files_per_trigger)
     if resume_from is not None:
-        stream = stream.where(F.col("arrival_ts") >= F.lit(resume_from).cast("timestamp"))
+        stream = stream.where(F.col("arrival_ts") >= utc_instant(resume_from))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_envelope_batch(batch, batch_id, output_dir, interval_seconds, preview_rows,
