@@ -41,11 +41,6 @@ def ends_as_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
 
 
-def object_text_ok(text: Column) -> Column:
-    """True when a field read as STRING held a JSON object (compact text form)."""
-    return F.coalesce(text.startswith("{"), F.lit(False))
-
-
 def top_level_keys(text: Column) -> Column:
     """ARRAY<STRING> of the object's top-level keys as spelled, repeats kept."""
     return F.call_function("json_object_keys", text)

@@ -14,11 +14,15 @@ ARRIVALS_SCHEMA = StructType([StructField("interval_start", TimestampType()),
 
 
 def start_arrival_counts(stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                         interval_seconds: int = 5, available_now: bool = False):
-    """Count every arriving envelope per interval; each batch writes its counts."""
+                         interval_seconds: int = 5, available_now: bool = False,
+                         compact_every: int = 100):
+    """Count every arriving envelope per interval; each batch writes its counts,
+    and every ``compact_every`` batches they are folded into a new base version."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         additive_table.write_delta(arrivals_per_interval(batch, interval_seconds),
                                    f"{output_dir}/counts", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_arrivals(batch.sparkSession, output_dir)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{interval_seconds} seconds"))

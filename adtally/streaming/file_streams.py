@@ -98,21 +98,27 @@ def _start(stream: DataFrame, handle, checkpoint_dir: str, interval_seconds: int
 def start_json_field_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                                   interval_seconds: int = 1, field: str = "error",
                                   available_now: bool = False, preview_rows: int = 10,
-                                  printer: Callable[[str], None] = print) -> StreamingQuery:
+                                  printer: Callable[[str], None] = print,
+                                  compact_every: int = 100) -> StreamingQuery:
     """Count landed JSON records by ``field`` per landing interval."""
     def handle(batch, batch_id):
         process_record_batch(batch, batch_id, output_dir, interval_seconds, field,
                              preview_rows, printer)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_counts(batch.sparkSession, output_dir, field)
     return _start(lines, handle, checkpoint_dir, interval_seconds, available_now)
 
 
 def start_word_count_stream(lines: DataFrame, output_dir: str, checkpoint_dir: str,
                             interval_seconds: int = 1, available_now: bool = False,
                             preview_rows: int = 10,
-                            printer: Callable[[str], None] = print) -> StreamingQuery:
+                            printer: Callable[[str], None] = print,
+                            compact_every: int = 100) -> StreamingQuery:
     """Count tokens of landed text per landing interval."""
     def handle(batch, batch_id):
         process_text_batch(batch, batch_id, output_dir, interval_seconds, preview_rows, printer)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_counts(batch.sparkSession, output_dir, "word")
     return _start(lines, handle, checkpoint_dir, interval_seconds, available_now)
 
 

@@ -115,9 +115,7 @@ def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine
                                      name_default=name_default) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = records.accepted_records(decoded).select(
-            "file_name", "line_no", utc_day("landed_ts").alias("landed_day"),
-            *records.RECORD_FIELDS)
+        rows = records.record_table_rows(decoded)
         append_new_rows(rows, table, ["file_name", "line_no"], "landed_day", batch_id,
                         range_key="file_name")
         write_batch(decoded.where(F.col("reject_reason").isNotNull())

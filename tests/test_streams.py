@@ -368,3 +368,18 @@ def test_running_totals_query_ends_at_metrics(spark, sf001):
     got = {r.ccrid: tuple(r.m) for r in last.collect()}
     exp = {r.ccrid: tuple(r)[1:] for r in ad_plans.ad_metrics(spark, sf001).collect()}
     assert got == exp
+
+
+def test_word_count_stream_compaction(spark, tmp_path):
+    folder = str(tmp_path / "text")
+    # Made-up landed text files, one per micro-batch.
+    _write_text_files(folder, [("a.txt", ["a b"]), ("b.txt", ["b c"]), ("c.txt", ["c"])])
+    out = str(tmp_path / "out")
+    stream = text_file_stream(spark, folder, max_files_per_trigger=1)
+    file_streams.start_word_count_stream(stream, out, str(tmp_path / "ck"), 1,
+                                         available_now=True, printer=_silent,
+                                         compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "counts", "base", "version=0"))
+    got = file_streams.count_results(spark, out, "word")
+    totals = {r.word: r.n for r in got.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    assert totals == {"a": 1, "b": 2, "c": 2}
