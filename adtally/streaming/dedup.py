@@ -26,7 +26,7 @@ from adtally.operators import ads, rollups
 from adtally.operators.redelivery import fingerprint
 from adtally.sinks import additive_table
 from adtally.sources.landing import envelope_stream
-from adtally.streaming.ad_stream import interval_results
+from adtally.streaming.ad_stream import compact_intervals, interval_results
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def new_in_batch(updates: DataFrame) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str,
                        checkpoint_dir: str, interval_seconds: int = 5, glob: str | None = None,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, compact_every: int = 100
+                       ) -> StreamingQuery:
     """Start the deduplicating ad metrics stream.
 
     Each batch writes the per-(interval, creative) deltas of its kept envelopes
@@ -67,6 +68,8 @@ def start_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str,
         rows = new_in_batch(batch)
         additive_table.write_delta(rollups.interval_metrics(rows, interval_seconds, exact=True),
                                    f"{output_dir}/metrics", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_intervals(batch.sparkSession, output_dir)
 
     writer = updates.writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
