@@ -1,14 +1,16 @@
 """Command-line entry points for the stream jobs.
 
-    spark-submit -m adtally ad-metrics   --input IN --output OUT --checkpoint CK [--interval 5]
-    spark-submit -m adtally json-counts  --input IN --output OUT --checkpoint CK [--interval 1]
-    spark-submit -m adtally word-counts  --input IN --output OUT --checkpoint CK [--interval 1]
-    spark-submit -m adtally ad-dedup     --input IN --output OUT --checkpoint CK [--interval 5]
-    spark-submit -m adtally ingest-events --input IN --output OUT --checkpoint CK
+    python -m adtally ad-metrics    --input IN --output OUT --checkpoint CK [--interval 5]
+    python -m adtally json-counts   --input IN --output OUT --checkpoint CK [--interval 1]
+    python -m adtally word-counts   --input IN --output OUT --checkpoint CK [--interval 1]
+    python -m adtally ad-dedup      --input IN --output OUT --checkpoint CK [--interval 5]
+    python -m adtally ingest-events --input IN --output OUT --checkpoint CK
 
-(or ``python -m adtally ...`` with a local master).  ``--input`` is a landing
-folder, local or on a distributed filesystem.  Each job runs until stopped, or
-with ``--available-now`` drains what has landed and exits.
+On a cluster, submit this file with the package on the Python path, e.g.
+``spark-submit --py-files adtally.zip adtally/__main__.py ad-metrics ...``; locally
+add ``--master local[*]``.  ``--input`` is a landing folder, local or on a
+distributed filesystem.  Each job runs until stopped, or with ``--available-now``
+drains what has landed and exits.
 """
 
 from __future__ import annotations
