@@ -42,7 +42,12 @@ def ad_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad metrics stream resumed after the committed point: later intervals only."""
+    """The ad metrics stream resumed after the committed point: later intervals only.
+
+    The stopped run had committed everything that arrived before
+    ``AD_STREAM_COMMITTED_BEFORE``; the resumed stream skips that input, so every
+    interval it writes starts at or after the committed point, each written once.
+    """
     out = _run_ad_stream(spark, data_dir, "ad_metrics_restart",
                          resume_from=AD_STREAM_COMMITTED_BEFORE, preview_rows=0)
     return ad_stream.interval_results(spark, out)
@@ -95,10 +100,6 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_streams.count_results(spark, f"{run}/out", "word")
 
 
-__all__ = ["ad_metrics_stream", "ad_metrics_restart", "batch_preview", "running_creative_totals",
-           "stream_batch_counts", "json_field_count_stream", "word_count_stream"]
-
-
 def ad_metrics_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad metrics stream with each redelivered envelope counted at first arrival."""
     run = work_dir(spark, "ad_metrics_stream_dedup")
