@@ -3,12 +3,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adtally.llm import ngram_join
+from adtally.llm import mixing, ngram_join, sharding
 from adtally.sources.tables import read_table
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 5-word shingles and its group of near copies."""
     return ngram_join.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")) \
+        .select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document, with near equal bytes in all 24."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "words")
