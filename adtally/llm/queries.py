@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adtally.llm import mixing, ngram_join, sharding
+from adtally.llm import decontamination, mixing, ngram_join, sharding
 from adtally.sources.tables import read_table
 
 
@@ -26,3 +26,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "words")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to benchmark passages, and of which items."""
+    return decontamination.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")) \
+        .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
