@@ -3,9 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from adtally.llm import decontamination, mixing, ngram_join, sharding
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from adtally.llm import decontamination, mixing, ngram_join, sharding, token_counts, toxicity
 from adtally.sources.tables import read_table
 
 
@@ -33,3 +35,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")) \
         .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                 F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each document in bytes and tokens, and whether it exceeds 512 tokens."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) \
+        .withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def _id_hash() -> Column:
+    """A fixed number for each document id, by which some labelled rows are held out of learning."""
+    return F.crc32(F.col("doc_id").cast("string"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labelled ids."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _id_hash() % 5 == 0
+    model = toxicity.fit_toxic_words(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
