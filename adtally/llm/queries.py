@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adtally.llm import decontamination, mixing, ngram_join, sharding, token_counts, toxicity
+from adtally.llm import (decontamination, language_id, mixing, ngram_join, quality, sharding, token_counts,
+                         toxicity)
 from adtally.sources.tables import read_table
 
 
@@ -56,3 +57,21 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxic_words(docs, read_table(spark, data_dir, "labels"), ~held_out)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from three quarters of the
+    labelled ids."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _id_hash() % 4 == 2
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _id_hash() % 5 == 0
+    return language_id.identify_languages(docs, language_id.fit_languages(docs, ~held_out)) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
