@@ -7,11 +7,16 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adtally.llm import (decontamination, language_id, mixing, ngram_join, quality, sharding, token_counts,
+from adtally.llm import (decontamination, language_id, mixing, neighbours, ngram_join, quality, sharding, token_counts,
                          toxicity)
 from adtally.sources.tables import read_table
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors found nearest to every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 5-word shingles and its group of near copies."""
     return ngram_join.near_copies(read_table(spark, data_dir, "documents"))
