@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from adtally.llm.words import pieces, text_bytes
 
@@ -69,12 +69,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     Null texts and texts without any letter are ``und`` with score 0.  Repeated rows each
     keep their row; other columns are ignored.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return with_language(rows, model, "doc_id").select("doc_id", "_language.lang_pred", "_language.score")
+
+
+def with_language(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFrame:
+    """Add ``_language (lang_pred, score)`` to the documents' own columns, or to those in ``keep``."""
+    kept = [field for field in docs.schema if not keep or field.name in keep]
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .withColumn("known", has_letter)
     if model is None:
-        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return rows.mapInArrow(lambda batches: _identify(batches, model), "doc_id long, lang_pred string, score double")
+        return docs.select(*(field.name for field in kept), F.struct(
+            F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")).alias("_language"))
+    schema = T.StructType([*kept, T.StructField("_language", T.StructType([
+        T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))])
+    names = [field.name for field in kept]
+    return docs.withColumn("_letters", has_letter).mapInArrow(lambda batches: _identify(batches, model, names), schema)
 
 
 def _windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +188,7 @@ def _train(languages: list[str], windows: np.ndarray, label: np.ndarray, random:
     return model
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep: list[str]) -> Iterator[pa.RecordBatch]:
     names = np.array(model.languages, object)
     for batch in batches:
         for piece in pieces(batch, "text"):
@@ -192,9 +201,9 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
                 odds *= LETTERS[steps][:, None]
                 for language, part in zip(total, odds.sum(axis=0), strict=True):
                     language += np.bincount(owner[k:k + SIDE_BY_SIDE], part, piece.num_rows)
-            known = piece.column("known").to_numpy(zero_copy_only=False)
+            known = piece.column("_letters").to_numpy(zero_copy_only=False)
             best = total.argmax(axis=0)
             score = np.where(known, total.max(axis=0) / np.maximum(letters, 1), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(np.minimum(score, 1.0))],
-                ["doc_id", "lang_pred", "score"])
+            found = pa.StructArray.from_arrays(
+                [pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(np.minimum(score, 1.0))], ["lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), found], [*keep, "_language"])

@@ -30,7 +30,7 @@ SIZES = ["bytes", "words", "rows"]
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """One row per document: ``doc_id, size, text_crc32, words, shard, slot``.
+    """One row per document: ``doc_id, size, text_crc32, words, shard, slot, text_id``.
 
     ``size`` is the text's UTF-8 bytes plus 8; a null text counts as an empty one.  ``slot``
     numbers the rows of a shard from 0 without gaps.  Copies of a text share a shard until
@@ -82,7 +82,20 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
         .withColumn("part", (turn % F.col("parts")).cast("int")).drop("parts", "run")
     others = items.join(F.broadcast(split), "text_id", "left_anti").withColumn("part", F.lit(0))
     dealt = copies.unionByName(others).join(placed.drop("parts"), ["text_id", "part"])
-    return _with_slots(dealt, _runs(whole["rows"])).select("doc_id", "size", "text_crc32", "words", "shard", "slot")
+    return _with_slots(dealt, _runs(whole["rows"])).select("doc_id", "size", "text_crc32", "words", "shard", "slot", "text_id")
+
+
+def sharded_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """The documents' own columns with ``shard`` and ``slot``, which replace any of these names.
+
+    Rows that share a ``doc_id`` take its places in order of their text.
+    """
+    places = assign_shards(docs, shards).groupBy("doc_id") \
+        .agg(F.array_sort(F.collect_list(F.struct("text_id", "shard", "slot"))).alias("_places"))
+    text_id = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return docs.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(text_id))) \
+        .join(places, "doc_id").withColumn("_place", F.get("_places", F.col("_nth") - 1)) \
+        .select(*(c for c in docs.columns if c not in ("shard", "slot")), "_place.shard", "_place.slot")
 
 
 def _runs(rows: int) -> int:
