@@ -33,11 +33,12 @@ def body_text(body: Column | str) -> Column:
 def epoch_millis_ts(text: Column | str) -> Column:
     """Whole milliseconds since 1970-01-01 UTC, given as text, to a timestamp.
 
-    Null when the text is absent or not an integer (an optional sign, then digits).
+    Null when the text is absent, not an integer (an optional sign, then digits), or outside
+    the years 1 to 9999.
     """
     t = _col(text)
     millis = t.try_cast("bigint")
-    # Beyond this many milliseconds the value no longer fits a timestamp.
-    in_range = F.abs(millis) <= F.lit(9_223_372_036_854_775)
+    # Years 1 to 9999: what a timestamp, and a difference of two, can hold.
+    in_range = millis.between(-62_135_596_800_000, 253_402_300_799_999)
     return F.when(t.rlike(r"^[+-]?[0-9]+$") & millis.isNotNull() & in_range,
                   F.timestamp_millis(millis))

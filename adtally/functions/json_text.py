@@ -33,12 +33,28 @@ def parsed_ok(struct: Column) -> Column:
 
 
 def ends_as_object(text: Column) -> Column:
-    """True when the text, ignoring trailing white space, ends with ``}``.
+    """True when a text that begins with an object holds nothing after it but white space.
 
-    Together with a clean parse this makes the text one whole object rather than
-    an object followed by other text.
+    The reader stops after the first value, so ``{..} {..}`` parses cleanly.  Texts whose braces
+    look as if more followed are parsed once more, as the only element of an array.
     """
-    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+    doubtful = text.rlike(r"\}\s*[^\s,}\]]|\}\s*,\s*[^\s\"']") \
+        | (F.length(F.replace(text, F.lit("{"))) != F.length(F.replace(text, F.lit("}"))))
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")) == 1
+    return F.coalesce(text.rlike(r"\}\s*$") & F.when(doubtful, F.coalesce(alone, F.lit(False))).otherwise(F.lit(True)),
+                      F.lit(False))
+
+
+def as_written(text: Column, key: str, value: Column) -> Column:
+    """A number under ``key`` with the digits it has in ``text`` (``1.50``, ``1e2``).
+
+    Spark re-renders numbers read into a text field; only a value with a fraction or an exponent
+    can differ.  Values given as strings stay as they are.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf"[\"']{key}[\"']\s*:\s*(-?[0-9][0-9.eE+-]*)"), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(same, F.lit(-1)), value)) \
+        .otherwise(value)
 
 
 def top_level_keys(text: Column) -> Column:
@@ -60,13 +76,6 @@ def barrier(df, struct: Column, name: str, *keep: str):
     return df.select(*keep, F.explode(F.array(struct)).alias(name))
 
 
-# One JSON string, then a JSON array holding only strings.  Possessive quantifiers
-# keep the regex engine from recursing or backtracking on long elements.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_STRING_ARRAY = (r"^\[\s*+(?:" + _JSON_STRING + r"\s*+(?:,\s*+" + _JSON_STRING
-                 + r"\s*+)*+)?\]$")
-
-
-def is_string_array(text: Column, path: str) -> Column:
-    """True when the value at ``path`` of the JSON text is an array of strings only."""
-    return F.coalesce(F.get_json_object(text, path).rlike(_STRING_ARRAY), F.lit(False))
+def is_nested(value: Column) -> Column:
+    """True when a VARIANT holds an object or an array.  Only text that looks like one is examined."""
+    return F.coalesce(value.cast("string").rlike(r"^[\[{]") & F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))

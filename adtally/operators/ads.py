@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from adtally.functions.amounts import SUM_TYPE, parse_amount, zero_amount
 from adtally.functions.envelope import body_text, epoch_millis_ts, header
 from adtally.functions.javafmt import report_line
-from adtally.functions.json_text import CORRUPT, barrier, parse
+from adtally.functions.json_text import CORRUPT, as_written, barrier, parse
 from adtally.schemas import COUNTERS, EVENT_TYPES, MONEY, ROUTES
 
 # One parse serves every field: `params` as a struct (the normal shape) plus the
@@ -101,7 +101,7 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
     # Reason and fields are computed in one projection, where common parts (the
     # amount parse, the fallback) are evaluated once per row.
     fields = parsed.select(*keep, "type", reason.alias("_reason"),
-                           *[routed(c).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
+                           *[as_written(text, c, routed(c)).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
                            F.coalesce(amount, zero_amount()).alias("_amount"))
     ok = F.col("_reason").isNull()
     decoded = F.struct(

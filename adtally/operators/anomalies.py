@@ -33,11 +33,25 @@ def hourly_creative_activity(decoded: DataFrame) -> DataFrame:
         .alias("spend"))
 
 
+def _with_first_silent_hours(hourly: DataFrame) -> DataFrame:
+    """Add the hour after each stretch of traffic as a row of zeros, so that a stop shows.
+
+    Hours after the table's last one are not over yet and get no row.
+    """
+    last = hourly.select(F.max("_h")).scalar()
+    following = F.lead("_h").over(Window.partitionBy("ccrid").orderBy("_h"))
+    stops = hourly.withColumn("_next", F.coalesce(following, last + 1)).where(F.col("_next") > F.col("_h") + 1)
+    return hourly.unionByName(stops.select(
+        "ccrid", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+        *(F.lit(0.0).alias(m) for m in ("clicks", "wins", "spend")), (F.col("_h") + 1).alias("_h")))
+
+
 def creative_anomalies(decoded: DataFrame, baseline_hours: int = 24,
                        threshold: float = 3.0) -> DataFrame:
     """One row per flagged (creative, hour, metric) with value, baseline and z-score."""
     hourly = hourly_creative_activity(decoded).withColumn(
         "_h", (F.unix_seconds("hour_start") / 3600).cast("bigint"))
+    hourly = _with_first_silent_hours(hourly)
     w = Window.partitionBy("ccrid").orderBy("_h").rangeBetween(-baseline_hours, -1)
     first_seen = F.min("_h").over(Window.partitionBy("ccrid"))
     metrics = ("clicks", "wins", "spend")

@@ -48,6 +48,8 @@ def relanded_files(lines: DataFrame) -> DataFrame:
     ranked = files.select("source", "file_name", "landed_ts", "lines",
                           first["file_name"].alias("original_file"))
     candidates = ranked.where(F.col("file_name") != F.col("original_file"))
+    involved = candidates.select("source", F.explode(F.array("file_name", "original_file")).alias("file_name")).distinct()
+    lines = lines.join(involved, ["source", "file_name"], "left_semi")
     copy_lines = lines.join(candidates.select("source", "file_name", "original_file", "lines"),
                             ["source", "file_name"], "inner")
     orig = lines.select("source", F.col("file_name").alias("original_file"), "line_no",

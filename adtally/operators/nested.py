@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_text import CORRUPT, barrier, ends_as_object, has_key, parse
+from adtally.functions.json_text import CORRUPT, as_written, barrier, ends_as_object, has_key, parse
 
 
 def nested_campaign_ids(lines: DataFrame, default: str = "") -> DataFrame:
@@ -36,7 +36,7 @@ def nested_campaign_ids(lines: DataFrame, default: str = "") -> DataFrame:
     # Absent and explicit null both read as null; the key is looked up only then.
     present = has_key(F.get_json_object(v, "$.body.bytes"), "campaign_id")
     campaign = (F.when(~bytes_obj, F.lit(None).cast("string"))
-                .when(value.isNotNull(), value)
+                .when(value.isNotNull(), as_written(v, "campaign_id", value))
                 .when(present, F.lit(None).cast("string"))
                 .otherwise(F.lit(default)))
     return parsed.select(*keep, F.when(ok, campaign).alias("campaign_id"),

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators import ads
+
 
 def sorted_headers(headers: Column | str = "headers") -> Column:
     """Header entries as an array sorted by key then value: order-free and groupable."""
@@ -51,28 +53,13 @@ def _candidates(envelopes: DataFrame) -> DataFrame:
     return fp.join(repeated, ["fp1", "fp2"], "left_semi")
 
 
-def later_copies(envelopes: DataFrame) -> DataFrame:
-    """delivery_ids of copies that are not the first of their group.
-
-    The first copy is the one with the earliest arrival, ties by smallest
-    delivery_id.  Candidates are grouped by fingerprint and full content, which
-    keeps the result exact; the kept copy of each group comes out of that
-    aggregation (partial per task, so a hot group of copies collapses early), and
-    every other candidate is a later copy: an anti-join on delivery_id, a plain
-    long key, rather than a join on the content.
-    """
-    candidates = _candidates(envelopes)
-    keeps = candidates.groupBy("fp1", "fp2", sorted_headers().alias("_h"),
-                               F.col("body").alias("_b")).agg(
-        F.min(F.struct("arrival_ts", "delivery_id"))["delivery_id"].alias("delivery_id"))
-    return candidates.select("delivery_id").join(keeps.select("delivery_id"), "delivery_id",
-                                                 "left_anti")
-
-
-def without_later_copies(envelopes: DataFrame) -> DataFrame:
-    """The envelopes with every later copy of a redelivered envelope removed.
+def metrics_without_copies(envelopes: DataFrame) -> DataFrame:
+    """Seven measures per creative, each group of copies counted once.
 
-    The removed set is a small fraction of the table; the anti-join is left to the
-    adaptive planner, which broadcasts it only when its measured size allows.
+    Copies decode alike, so one row per 128-bit fingerprint is all that is kept of them: one scan,
+    and no join.
     """
-    return envelopes.join(later_copies(envelopes), "delivery_id", "left_anti")
+    decoded = ads.decode_envelopes(fingerprint(envelopes), "fp1", "fp2")
+    once = ads.accepted(decoded).groupBy("fp1", "fp2", "type", "ccrid", "amount").agg(
+        F.lit(None).cast("string").alias("reject_reason"))
+    return ads.metrics_by(once, "ccrid")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.amounts import SUM_TYPE
 from adtally.functions.buckets import bucket_start, utc_day, utc_hour
-from adtally.operators.ads import accepted, metrics_by
+from adtally.operators.ads import accepted, metrics_by, resum_aggs
 from adtally.schemas import COUNTERS, MEASURES, MONEY
 
 
@@ -36,13 +36,14 @@ def event_time_hourly(decoded: DataFrame) -> DataFrame:
 def sliding_metrics(decoded: DataFrame, length_s: int = 60, slide_s: int = 5) -> DataFrame:
     """Seven measures per sliding window start and creative.
 
-    ``window`` with a slide expands each row into every window holding it inside
-    the map task; the partial aggregate then collapses those copies before the
-    shuffle, so one exchange of per-window partial sums is all that moves.
+    Rows are summed into intervals of one slide first; only these sums are copied into every
+    window that holds them.
     """
-    w = F.window("arrival_ts", f"{length_s} seconds", f"{slide_s} seconds")
-    out = metrics_by(decoded, w.alias("w"), "ccrid")
-    return out.select(F.col("w.start").alias("window_start"), "ccrid", *MEASURES)
+    sums = interval_metrics(decoded, slide_s, exact=True)
+    w = F.window("interval_start", f"{length_s} seconds", f"{slide_s} seconds")
+    out = sums.groupBy(w.alias("w"), "ccrid").agg(*resum_aggs(exact=True))
+    return out.select(F.col("w.start").alias("window_start"), "ccrid", *COUNTERS,
+                      *[F.col(m).cast("double").alias(m) for m in MONEY])
 
 
 def campaign_metrics(decoded: DataFrame) -> DataFrame:

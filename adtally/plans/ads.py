@@ -13,12 +13,12 @@ from adtally.operators import ads, anomalies, audience, monitor, redelivery, rol
 from adtally.session import work_dir
 from adtally.sinks import totals_store
 from adtally.sources.landing import envelope_stream
-from adtally.sources.tables import read_table, spread
+from adtally.sources.tables import read_table, table_files
 from adtally.streaming.totals_stream import start_totals_stream
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ad_envelopes"))
+    return read_table(spark, data_dir, "ad_envelopes")
 
 
 def _decoded(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -64,11 +64,6 @@ def ad_type_counts(spark, data_dir):
     return ads.ad_type_counts(_envelopes(spark, data_dir))
 
 
-def stream_batch_counts(spark, data_dir):
-    """Envelopes per 5-second arrival interval, before decoding (table form)."""
-    return monitor.arrivals_per_interval(_envelopes(spark, data_dir), 5)
-
-
 def ad_batch_audit(spark, data_dir):
     """Per 5-second arrival interval: envelopes arrived, accepted, and rejected for each reason."""
     return monitor.batch_audit(_decoded(spark, data_dir, "arrival_ts"), 5)
@@ -171,8 +166,7 @@ def redelivered_envelopes(spark, data_dir):
 
 def ad_metrics_dedup(spark, data_dir):
     """Per creative metrics counting each redelivered envelope once."""
-    kept = redelivery.without_later_copies(_envelopes(spark, data_dir))
-    return ads.ad_metrics(kept)
+    return redelivery.metrics_without_copies(_envelopes(spark, data_dir))
 
 
 def creative_daily_upsert(spark, data_dir):
@@ -184,9 +178,9 @@ def creative_daily_upsert(spark, data_dir):
     """
     run = work_dir(spark, "creative_daily_upsert")
     stored = read_table(spark, data_dir, "creative_daily_totals")
-    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
+    stream = envelope_stream(spark, *table_files(spark, data_dir, "ad_envelopes"))
     start_totals_stream(spark, stream, f"{run}/totals", f"{run}/quarantine",
-                        f"{run}/checkpoint", seed=stored, compact_every=0,
+                        f"{run}/checkpoint", seed=stored, compact_every=1,
                         available_now=True).awaitTermination()
     return totals_store.current_totals(spark, f"{run}/totals")
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import files, nested, records, text
 from adtally.session import work_dir
 from adtally.streaming.commit_log import resume
-from adtally.sources.tables import read_table, spread
+from adtally.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, name))
+    return read_table(spark, data_dir, name)
 
 
 def json_defaults(spark, data_dir):
@@ -80,7 +80,7 @@ def nested_campaign_counts(spark, data_dir):
 
 
 def _all_landed(spark, data_dir, names=("records", "text", "nested")):
-    # File summaries only hash lines, so the raw scans are used without spreading.
+    # File summaries only hash lines, so the raw scans are used.
     tables = {"records": "record_lines", "text": "text_lines", "nested": "nested_lines"}
     return files.landed_lines({n: read_table(spark, data_dir, tables[n]) for n in names})
 
@@ -210,15 +210,18 @@ WHERE file_name <> original_file
 """
 
 
-# A record line is accepted when it is one JSON object whose messages, if present,
-# is null or an array of strings only.
+# A record line is accepted when it is one JSON object without objects or arrays in its text
+# fields, whose messages, if present, is null or an array without any.
 RECORD_ACCEPTED_SQL = """
 coalesce(CASE WHEN json_valid(value) THEN
   json_type(value) = 'OBJECT'
+  AND coalesce(json_type(value, '$.age') NOT IN ('OBJECT', 'ARRAY'), true)
+  AND coalesce(json_type(value, '$.name') NOT IN ('OBJECT', 'ARRAY'), true)
+  AND coalesce(json_type(value, '$.error') NOT IN ('OBJECT', 'ARRAY'), true)
   AND (NOT json_exists(value, '$.messages') OR json_type(value, '$.messages') = 'NULL'
        OR (json_type(value, '$.messages') = 'ARRAY'
            AND coalesce(list_bool_and(list_transform(json_extract(value, '$.messages[*]'),
-                                                     lambda x: json_type(x) = 'VARCHAR')),
+                                                     lambda x: json_type(x) NOT IN ('OBJECT', 'ARRAY'))),
                         true)))
 END, false)
 """

@@ -13,61 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.plans import landing
 from adtally.session import work_dir
 from adtally.sources.landing import envelope_stream, line_table_stream
+from adtally.sources.tables import table_files
 from adtally.streaming import (ad_stream, dedup, event_time, file_streams, ingest,
                                running_totals)
 from adtally.streaming.counts import run_arrival_counts
 
-# The stopped run of the ad metrics stream had committed every envelope that
-# arrived before this instant.
-AD_STREAM_COMMITTED_BEFORE = "2024-01-21 06:00:00"
 
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelope_stream(spark, *table_files(spark, data_dir, "ad_envelopes"))
 
-def _silent(_line: str) -> None:
-    return None
 
-
-def _run_ad_stream(spark: SparkSession, data_dir: str, name: str, **kw) -> str:
+def _interval_metrics(spark: SparkSession, data_dir: str, name: str, preview_rows: int) -> DataFrame:
     run = work_dir(spark, name)
-    query = ad_stream.start_ad_metrics_stream(
-        spark, data_dir, f"{run}/out", f"{run}/checkpoint", 5, glob="ad_envelopes.parquet",
-        available_now=True, **kw)
-    query.awaitTermination()
-    return f"{run}/out"
+    folder, files = table_files(spark, data_dir, "ad_envelopes")
+    ad_stream.start_ad_metrics_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", 5, glob=files,
+                                      available_now=True, preview_rows=preview_rows).awaitTermination()
+    return ad_stream.interval_results(spark, f"{run}/out")
 
 
 def ad_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship stream: seven measures per 5-second arrival interval and creative."""
-    out = _run_ad_stream(spark, data_dir, "ad_metrics_stream")
-    return ad_stream.interval_results(spark, out)
-
-
-def ad_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad metrics stream resumed after the committed point: later intervals only.
-
-    The stopped run had committed everything that arrived before
-    ``AD_STREAM_COMMITTED_BEFORE``; the resumed stream skips that input, so every
-    interval it writes starts at or after the committed point, each written once.
-    """
-    out = _run_ad_stream(spark, data_dir, "ad_metrics_restart",
-                         resume_from=AD_STREAM_COMMITTED_BEFORE, preview_rows=0)
-    return ad_stream.interval_results(spark, out)
+    return _interval_metrics(spark, data_dir, "ad_metrics_stream", 10)
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten report lines of each 5-second interval of the ad metrics stream."""
-    out = _run_ad_stream(spark, data_dir, "batch_preview", preview_rows=0)
-    return ad_stream.batch_preview(ad_stream.interval_results(spark, out), 10)
+    return ad_stream.batch_preview(_interval_metrics(spark, data_dir, "batch_preview", 0), 10)
 
 
 def running_creative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-creative totals at every 5-second interval, kept by a stateful stream.
-
-    The per-creative totals are carried from batch to batch in the checkpoint
-    folder; each interval's row is the creative's total up to and including it.
-    """
+    """Running per-creative totals at every 5-second interval, kept by a stateful stream."""
     run = work_dir(spark, "running_creative_totals")
-    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
-    running_totals.start_running_totals_stream(stream, f"{run}/out", f"{run}/checkpoint", 5,
+    running_totals.start_running_totals_stream(_envelopes(spark, data_dir), f"{run}/out", f"{run}/checkpoint", 5,
                                                available_now=True).awaitTermination()
     return running_totals.running_results(spark, f"{run}/out")
 
@@ -75,64 +52,57 @@ def running_creative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes per 5-second arrival interval, counted by a stream before decoding."""
     run = work_dir(spark, "stream_batch_counts")
-    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
-    return run_arrival_counts(spark, stream, f"{run}/out", f"{run}/checkpoint", 5)
+    return run_arrival_counts(spark, _envelopes(spark, data_dir), f"{run}/out", f"{run}/checkpoint", 5)
 
 
 def json_field_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per 1-second landing interval and error value, read as a stream."""
     run = work_dir(spark, "json_field_count_stream")
-    lines = line_table_stream(spark, data_dir, "record_lines.parquet")
-    q = file_streams.start_json_field_count_stream(lines, f"{run}/out", f"{run}/checkpoint",
-                                                   1, "error", available_now=True,
-                                                   printer=_silent)
-    q.awaitTermination()
+    lines = line_table_stream(spark, *table_files(spark, data_dir, "record_lines"))
+    file_streams.start_json_field_count_stream(lines, f"{run}/out", f"{run}/checkpoint", 1, "error",
+                                               available_now=True).awaitTermination()
     return file_streams.count_results(spark, f"{run}/out", "error")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per 1-second landing interval, read as a stream."""
     run = work_dir(spark, "word_count_stream")
-    lines = line_table_stream(spark, data_dir, "text_lines.parquet")
-    q = file_streams.start_word_count_stream(lines, f"{run}/out", f"{run}/checkpoint", 1,
-                                             available_now=True, printer=_silent)
-    q.awaitTermination()
+    lines = line_table_stream(spark, *table_files(spark, data_dir, "text_lines"))
+    file_streams.start_word_count_stream(lines, f"{run}/out", f"{run}/checkpoint", 1,
+                                         available_now=True).awaitTermination()
     return file_streams.count_results(spark, f"{run}/out", "word")
 
 
 def ad_metrics_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad metrics stream with each redelivered envelope counted at first arrival."""
     run = work_dir(spark, "ad_metrics_stream_dedup")
-    q = dedup.start_dedup_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint", 5,
-                                 glob="ad_envelopes.parquet", available_now=True)
-    q.awaitTermination()
-    return dedup.dedup_results(spark, f"{run}/out")
+    folder, files = table_files(spark, data_dir, "ad_envelopes")
+    dedup.start_dedup_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", 5, glob=files,
+                             available_now=True).awaitTermination()
+    return dedup.dedup_results(spark, f"{run}/out", 5)
 
 
 def ad_event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted envelopes landed as a typed events table partitioned by arrival day."""
     run = work_dir(spark, "ad_event_table_ingest")
-    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
-    ingest.start_event_ingest(stream, f"{run}/events", f"{run}/quarantine",
+    ingest.start_event_ingest(_envelopes(spark, data_dir), f"{run}/events", f"{run}/quarantine",
                               f"{run}/checkpoint", available_now=True).awaitTermination()
-    return ingest.read_ingested(spark, f"{run}/events").select(*ingest.EVENT_COLUMNS)
+    return ingest.read_ingested(spark, f"{run}/events", ingest.EVENTS)
 
 
 def record_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted JSON records landed as a typed table partitioned by landing day."""
     run = work_dir(spark, "record_table_ingest")
-    lines = line_table_stream(spark, data_dir, "record_lines.parquet")
+    lines = line_table_stream(spark, *table_files(spark, data_dir, "record_lines"))
     ingest.start_record_ingest(lines, f"{run}/records", f"{run}/quarantine",
                                f"{run}/checkpoint", available_now=True).awaitTermination()
-    return ingest.read_ingested(spark, f"{run}/records").select(
-        "file_name", "line_no", "landed_day", "age", "name", "messages", "error")
+    return ingest.read_ingested(spark, f"{run}/records", ingest.RECORDS)
 
 
 def ad_metrics_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time 5-minute windows per creative, with a one-hour watermark."""
     run = work_dir(spark, "ad_metrics_watermarked")
-    stream = envelope_stream(spark, data_dir, "ad_envelopes.parquet")
-    event_time.start_watermarked_metrics(stream, f"{run}/windows", f"{run}/checkpoint",
+    event_time.start_watermarked_metrics(_envelopes(spark, data_dir), f"{run}/windows", f"{run}/checkpoint",
                                          available_now=True).awaitTermination()
     return event_time.read_windows(spark, f"{run}/windows")
 

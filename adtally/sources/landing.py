@@ -23,13 +23,11 @@ from adtally.schemas import ENVELOPE, LANDED_LINE
 BLOCK_START = "_block_start"
 
 
-def _opts(reader, glob: str | None, max_files: int | None, latest_first: bool = False):
+def _opts(reader, glob: str | None, max_files: int | None):
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if latest_first:
-        reader = reader.option("latestFirst", "true")
     return reader
 
 

@@ -2,46 +2,43 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("ad_envelopes", "record_lines", "text_lines", "nested_lines",
           "committed_files", "creative_daily_totals")
 
 
-def table_path(data_dir: str, name: str) -> str:
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``, or None; works for any store Spark reads."""
+    entry = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = entry.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(entry) if store.exists(entry) else None
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """``<data_dir>/<name>.parquet`` if present, else ``<data_dir>/<name>``."""
     base = data_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return candidate
-    local = candidate.removeprefix("file:")
-    return candidate if os.path.exists(local) else f"{base}/{name}"
+    return candidate if _status(spark, candidate) else f"{base}/{name}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table; filters and column selections reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder and file pattern by which a stream reads a stored table.
+
+    A table stored as a folder of part files is that folder; a single file is matched by name.
+    """
+    path = table_path(spark, data_dir, name)
+    status = _status(spark, path)
+    if status is not None and status.isFile():
+        return data_dir.rstrip("/"), path.rsplit("/", 1)[1]
+    return path, None
 
 
-def spread(df: DataFrame, max_factor: int = 8) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read a stored table; filters and column selections reach the Parquet scan.
 
-    Per-row JSON decoding is CPU-bound.  A small input held in one or two files
-    would otherwise run on one or two cores; a round-robin repartition puts it on
-    more of them, at most ``max_factor`` times its scan partitions (so a small
-    micro-batch on a very large cluster is not shredded into tiny tasks) and at
-    most the number of cores.  Inputs already split into at least as many scan
-    partitions as there are cores are returned unchanged, so no shuffle is added
-    at scale.
+    ``partitions`` deals the rows out anew, for a small table in few files whose rows are
+    costly to decode.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a SparkContext handle (Spark Connect) keep the scan as is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(min(cores, max(1, partitions) * max_factor))
+    table = spark.read.parquet(table_path(spark, data_dir, name))
+    return table.repartition(partitions) if partitions else table

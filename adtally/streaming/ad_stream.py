@@ -5,9 +5,9 @@ Each micro-batch is handled in ``foreachBatch``:
 1. decode and validate every envelope once, and persist the decoded batch, since
    it feeds two outputs;
 2. write this batch's per-(interval, creative) measure deltas, with exact decimal
-   money, to the additive table ``<output>/metrics`` (``deltas/batch_id=<id>``);
+   money, to the additive table ``<output>/metrics``;
 3. write rejected envelopes, unchanged, with their reason, to
-   ``<output>/quarantine/batch_id=<id>`` (or, in strict mode, fail the batch);
+   ``<output>/quarantine`` (or, in strict mode, fail the batch);
 4. print up to ten report lines of the batch.
 
 Both writes overwrite their batch folder, so a retried batch replaces what it
@@ -39,7 +39,6 @@ from adtally.schemas import COUNTERS
 from adtally.sinks import additive_table
 from adtally.sinks.batch_output import preview, read_batches, write_batch
 from adtally.sources.landing import envelope_stream
-from adtally.sources.tables import spread
 
 # Per-batch measure deltas as stored: exact money so that re-adding is exact.
 DELTA_SCHEMA = StructType(
@@ -61,7 +60,7 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
                            printer: Callable[[str], None] = print,
                            strict: bool = False, compact_every: int = 0) -> None:
     """Handle one micro-batch of landed envelopes (see the module docstring)."""
-    decoded = ads.decode_envelopes(spread(batch), *_ENVELOPE_COLS)
+    decoded = ads.decode_envelopes(batch, *_ENVELOPE_COLS)
     if strict:
         decoded = ads.fail_on_reject(decoded)
     # Envelope and reject counts of the batch, gathered while the deltas are
@@ -79,8 +78,7 @@ def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
         if preview_rows > 0:
             # Read back this batch's small written deltas instead of re-running the
             # aggregation for the preview.
-            written = batch.sparkSession.read.parquet(
-                f"{output_dir}/metrics/deltas/batch_id={int(batch_id)}")
+            written = additive_table.written_delta(batch.sparkSession, f"{output_dir}/metrics", batch_id)
             lines = ads.report_lines(written.select(
                 "ccrid", *COUNTERS, *[F.col(m).cast("double").alias(m) for m in ("cost", "revenue")]))
             stamp = datetime.now(timezone.utc)
@@ -101,15 +99,17 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
                             available_now: bool = False, preview_rows: int = 10,
                             printer: Callable[[str], None] = print, strict: bool = False,
                             resume_from: datetime | str | None = None,
+                            since: datetime | str | None = None,
                             compact_every: int = 100) -> StreamingQuery:
     """Start the ad metrics stream.
 
     ``input_dir`` is the landing folder of envelope Parquet files (``glob`` narrows
     it).  Live streams trigger every ``interval_seconds``; ``available_now`` drains
     what has landed and stops.  ``resume_from`` skips envelopes that arrived before
-    a committed point, for resuming after a run whose checkpoint is lost.
+    a committed point, for resuming after a run whose checkpoint is lost.  ``since`` skips files
+    that had landed before that time.
     """
-    stream = envelope_stream(spark, input_dir, glob, max_files_per_trigger)
+    stream = envelope_stream(spark, input_dir, glob, max_files_per_trigger, since)
     if resume_from is not None:
         stream = stream.where(F.col("arrival_ts") >= utc_instant(resume_from))
 
@@ -123,7 +123,7 @@ def start_ad_metrics_stream(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def interval_deltas(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every batch's written deltas, with ``batch_id``."""
+    """Every batch's written deltas, with ``run`` and ``batch_id``."""
     return read_batches(spark, f"{output_dir}/metrics/deltas", DELTA_SCHEMA)
 
 
@@ -145,9 +145,8 @@ def interval_results(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rejected envelopes written by the stream, with their batch id."""
-    table = f"{output_dir}/quarantine"
-    return spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
+    """Rejected envelopes written by the stream, with their run and batch id."""
+    return spark.read.parquet(f"{output_dir}/quarantine")
 
 
 def batch_preview(intervals: DataFrame, rows: int = 10) -> DataFrame:

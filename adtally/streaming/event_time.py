@@ -15,7 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.envelope import epoch_millis_ts, header
 from adtally.operators import ads
-from adtally.schemas import MEASURES
+from adtally.schemas import COUNTERS, MEASURES, MONEY
+from adtally.sinks.batch_output import read_or_none
+
+WINDOWS = ("window_start TIMESTAMP, window_end TIMESTAMP, ccrid STRING, " + ", ".join(
+    [*(f"{c} BIGINT" for c in COUNTERS), *(f"{m} DOUBLE" for m in MONEY)]))
 
 
 def watermarked_metrics(stream: DataFrame, window: str = "5 minutes",
@@ -48,4 +52,6 @@ def start_watermarked_metrics(stream: DataFrame, output_dir: str, checkpoint_dir
 
 
 def read_windows(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir)
+    """The closed windows; empty if none has been closed yet."""
+    windows = read_or_none(spark, output_dir, WINDOWS)
+    return spark.createDataFrame([], WINDOWS) if windows is None else windows

@@ -7,11 +7,10 @@ lines replayed by file (:func:`adtally.sources.landing.line_table_stream`).  A
 file belongs wholly to the 1-second interval of its ``landed_ts``.
 
 Each micro-batch writes its per-(interval, key) counts to the additive table
-``<output>/counts`` (``deltas/batch_id=<id>``, overwritten on retry), undecodable
-lines to ``<output>/quarantine/batch_id=<id>``, and prints up to ten counts.
-Results add up the compacted base and pending batches per (interval, key);
-``compact_counts`` folds pending batches into a new base version.  The file source's log in the checkpoint makes
-a restart read only files not yet processed.
+``<output>/counts`` (overwritten on retry), undecodable lines to ``<output>/quarantine``, and
+prints up to ten counts.  Results add up the compacted base and pending batches per
+(interval, key); ``compact_counts`` folds pending batches into a new base version.  The file
+source's log in the checkpoint makes a restart read only files not yet processed.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from adtally.operators import records
 from adtally.sinks import additive_table
 from adtally.sinks.batch_output import preview, write_batch
 from adtally.sources.landing import with_line_numbers
-from adtally.sources.tables import spread
 
 
 def count_schema(key: str) -> StructType:
@@ -51,11 +49,18 @@ def _show_counts(counts: DataFrame, key: str, rows: int, printer, batch_id: int)
 
 def process_record_batch(batch: DataFrame, batch_id: int, output_dir: str,
                          interval_seconds: int = 1, field: str = "error",
-                         preview_rows: int = 10, printer: Callable[[str], None] = print) -> None:
-    """Count one micro-batch of record lines by ``field`` per landing interval."""
+                         preview_rows: int = 10, printer: Callable[[str], None] = print,
+                         strict: bool = False) -> None:
+    """Count one micro-batch of record lines by ``field`` per landing interval.
+
+    ``strict`` fails the batch on an undecodable line, before anything is written.
+    """
     batch = with_line_numbers(batch)
     keep = ["file_name", "line_no", "landed_ts", "value"]
-    decoded = records.decode_records(spread(batch), *keep).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = records.decode_records(batch, *keep)
+    if strict:
+        decoded = records.fail_on_reject(decoded)
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = records.field_counts(
             decoded, field, bucket_start("landed_ts", interval_seconds).alias("interval_start"))
@@ -72,7 +77,7 @@ def process_text_batch(batch: DataFrame, batch_id: int, output_dir: str,
                        interval_seconds: int = 1, preview_rows: int = 10,
                        printer: Callable[[str], None] = print) -> None:
     """Count one micro-batch of text lines by token per landing interval."""
-    words = spread(batch).select(bucket_start("landed_ts", interval_seconds).alias("interval_start"),
+    words = batch.select(bucket_start("landed_ts", interval_seconds).alias("interval_start"),
                          F.explode(split_tokens("value")).alias("word"))
     counts = words.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n"))
     additive_table.write_delta(counts, f"{output_dir}/counts", batch_id)
@@ -82,7 +87,7 @@ def process_text_batch(batch: DataFrame, batch_id: int, output_dir: str,
 
 def written_counts(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
     """This batch's written counts, read back for the preview rather than recomputed."""
-    return batch.sparkSession.read.parquet(f"{output_dir}/counts/deltas/batch_id={int(batch_id)}")
+    return additive_table.written_delta(batch.sparkSession, f"{output_dir}/counts", batch_id)
 
 
 def _start(stream: DataFrame, handle, checkpoint_dir: str, interval_seconds: int,
@@ -99,11 +104,11 @@ def start_json_field_count_stream(lines: DataFrame, output_dir: str, checkpoint_
                                   interval_seconds: int = 1, field: str = "error",
                                   available_now: bool = False, preview_rows: int = 10,
                                   printer: Callable[[str], None] = print,
-                                  compact_every: int = 100) -> StreamingQuery:
+                                  compact_every: int = 100, strict: bool = False) -> StreamingQuery:
     """Count landed JSON records by ``field`` per landing interval."""
     def handle(batch, batch_id):
         process_record_batch(batch, batch_id, output_dir, interval_seconds, field,
-                             preview_rows, printer)
+                             preview_rows, printer, strict)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_counts(batch.sparkSession, output_dir, field)
     return _start(lines, handle, checkpoint_dir, interval_seconds, available_now)

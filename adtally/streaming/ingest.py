@@ -1,20 +1,18 @@
 """Landing decoded data into typed, partitioned tables, replay-safe.
 
 Each micro-batch writes its rows into its own folder
-``<table>/batch_id=<id>/<day column>=<day>``, overwriting only that batch folder,
+``<table>/run=<run>/batch_id=<id>/<day column>=<day>``, overwriting only that batch folder,
 so a retried batch replaces exactly its own rows and nothing else in the table is
-ever rewritten.  Readers see both ``batch_id`` and the day as partition columns,
+ever rewritten.  Readers see the day as a partition column,
 so filters on the day prune the scan.  Rows whose key is already stored by an
 earlier batch are dropped before the write (an anti-join restricted to the days
 and key range the batch touches), and repeats inside the batch are dropped too,
 so a replayed or re-landed input file adds no row twice.  Rejected input goes to
-``<quarantine>/batch_id=<id>``.
+``<quarantine>``.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.buckets import utc_day
 from adtally.functions.envelope import epoch_millis_ts, header
 from adtally.operators import ads, records
-from adtally.sinks.batch_output import write_batch
+from adtally.sinks.batch_output import current_run, read_or_none, write_batch
 from adtally.sources.landing import with_line_numbers
-from adtally.sources.tables import spread
-
-
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.isdir(path.removeprefix("file:"))
 
 
 def append_new_rows(rows: DataFrame, table: str, keys: list[str], day_col: str,
@@ -45,34 +36,26 @@ def append_new_rows(rows: DataFrame, table: str, keys: list[str], day_col: str,
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(keys)
-    if _exists(table):
-        stored = _read_stored(spark, table)
-        if stored is not None:
-            bounds = [F.collect_set(day_col).alias("days")]
-            if range_key:
-                bounds += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
-            b = fresh.agg(*bounds).collect()[0]
-            if not b.days:
-                return
-            stored = stored.where(F.col(day_col).isin(list(b.days))
-                                  & (F.col("batch_id") != batch_id))
-            if range_key and b.lo is not None:
-                stored = stored.where(F.col(range_key).between(b.lo, b.hi))
-            fresh = fresh.join(stored.select(*keys, day_col), keys + [day_col], "left_anti")
+    stored = read_or_none(spark, table)
+    if stored is not None:
+        bounds = [F.collect_set(day_col).alias("days")]
+        if range_key:
+            bounds += [F.min(range_key).alias("lo"), F.max(range_key).alias("hi")]
+        b = fresh.agg(*bounds).first()
+        if not b.days:
+            return
+        stored = stored.where(F.col(day_col).isin(list(b.days))
+                              & ((F.col("run") != current_run(spark)) | (F.col("batch_id") != batch_id)))
+        if range_key and b.lo is not None:
+            stored = stored.where(F.col(range_key).between(b.lo, b.hi))
+        fresh = fresh.join(stored.select(*keys, day_col), keys + [day_col], "left_anti")
     write_batch(fresh, table, batch_id, partition_by=(day_col,))
 
 
-def _read_stored(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
-EVENT_COLUMNS = ("delivery_id", "arrival_ts", "arrival_day", "event_ts", "host", "type",
-                 "ccrid", "campaign_id", "uuid", "amount")
+EVENTS = ("delivery_id BIGINT, arrival_ts TIMESTAMP, arrival_day DATE, event_ts TIMESTAMP, host STRING, "
+          "type STRING, ccrid STRING, campaign_id STRING, uuid STRING, amount DOUBLE")
+RECORDS = ("file_name STRING, line_no BIGINT, landed_day DATE, age STRING, name STRING, "
+           "messages ARRAY<STRING>, error STRING")
 
 
 def typed_events(decoded: DataFrame) -> DataFrame:
@@ -84,7 +67,7 @@ def typed_events(decoded: DataFrame) -> DataFrame:
 
 
 def process_event_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    env = spread(batch).select("*", epoch_millis_ts(header("headers", "timestamp")).alias("event_ts"),
+    env = batch.select("*", epoch_millis_ts(header("headers", "timestamp")).alias("event_ts"),
                                header("headers", "host").alias("host"))
     decoded = ads.decode_envelopes(env, "delivery_id", "arrival_ts", "headers", "body",
                                    "event_ts", "host").persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,7 +94,7 @@ def start_event_ingest(stream: DataFrame, table: str, quarantine: str, checkpoin
 def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
                          name_default: str | None = None) -> None:
     keep = ["file_name", "line_no", "landed_ts", "value"]
-    decoded = records.decode_records(spread(with_line_numbers(batch)), *keep,
+    decoded = records.decode_records(with_line_numbers(batch), *keep,
                                      name_default=name_default) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -136,6 +119,8 @@ def start_record_ingest(lines: DataFrame, table: str, quarantine: str, checkpoin
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested table without its bookkeeping ``batch_id`` column."""
-    return spark.read.parquet(table).drop("batch_id")
+def read_ingested(spark: SparkSession, table: str, columns: str) -> DataFrame:
+    """The ingested table as ``columns`` (``EVENTS`` or ``RECORDS``); empty if nothing was accepted."""
+    empty = spark.createDataFrame([], columns)
+    rows = read_or_none(spark, table, columns)
+    return empty if rows is None else rows.select(*empty.columns)

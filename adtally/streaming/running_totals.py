@@ -1,115 +1,40 @@
-"""Running per-creative totals kept across micro-batches.
+"""Running per-creative totals of a stream, kept by Spark's own streaming aggregation.
 
-Per micro-batch (``foreachBatch``):
-
-1. decode the envelopes and reduce them to per-(interval, creative) deltas, with
-   map-side partial aggregation, so a hot creative is reduced before any shuffle;
-2. read the per-creative totals left by the previous batch (one row per creative,
-   kept under ``<checkpoint>/running_state/batch_id=<n>``) and add, within each
-   creative, the running sum of this batch's intervals: the window holds only the
-   creative's intervals of this batch;
-3. write those rows to ``<output>/running/batch_id=<id>`` and the new per-creative
-   totals to the state folder of this batch id.
-
-A retried batch reads the same previous state and overwrites its own outputs, so
-nothing is counted twice; a restart resumes from the file source's commit log
-and the state of the last completed batch.  An interval whose envelopes span two
-micro-batches is reported again by the later one with the larger total; readers
-keep that row.  Files are expected to land in arrival order, as collectors write
-them.
+The state in the checkpoint holds the measures of each (interval, creative).  Every micro-batch
+writes the groups it has touched, as they now stand; running totals are sums over these
+intervals in time order, so they don't depend on the order in which files land.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
-                               TimestampType)
 
-from adtally.functions.amounts import SUM_TYPE
 from adtally.operators import ads, rollups
-from adtally.schemas import COUNTERS, MEASURES, MONEY
-from adtally.sinks.additive_table import read_or_none
+from adtally.schemas import MEASURES
 from adtally.sinks.batch_output import read_batches, write_batch
-from adtally.sources.tables import spread
-
-STATE_SCHEMA = StructType(
-    [StructField("ccrid", StringType())]
-    + [StructField(c, LongType()) for c in COUNTERS]
-    + [StructField(m, DecimalType(38, 9)) for m in MONEY])
-RUNNING_SCHEMA = StructType([StructField("interval_start", TimestampType())]
-                            + list(STATE_SCHEMA.fields))
-
-
-def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    """Totals after the latest completed batch before ``batch_id``, if any."""
-    states = read_or_none(spark, state_dir)
-    if states is None:
-        return None
-    before = states.where(F.col("batch_id") < batch_id)
-    last = before.agg(F.max("batch_id").alias("b")).collect()[0].b
-    if last is None:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/batch_id={int(last)}")
-
-
-def process_running_batch(batch: DataFrame, batch_id: int, output_dir: str, state_dir: str,
-                          interval_seconds: int = 5) -> None:
-    spark = batch.sparkSession
-    decoded = ads.decode_envelopes(spread(batch), "delivery_id", "arrival_ts")
-    deltas = rollups.interval_metrics(decoded, interval_seconds, exact=True) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        prior = _previous_state(spark, state_dir, batch_id)
-        in_batch = Window.partitionBy("ccrid").orderBy("interval_start") \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = deltas.select("interval_start", "ccrid",
-                                *[F.sum(m).over(in_batch).alias(m) for m in MEASURES])
-        totals = deltas.groupBy("ccrid").agg(*[F.sum(m).alias(m) for m in MEASURES])
-        if prior is not None:
-            p = prior.select(F.col("ccrid").alias("_pc"),
-                             *[F.col(m).alias(f"_p_{m}") for m in MEASURES])
-            on = F.col("ccrid").eqNullSafe(F.col("_pc"))
-            running = running.join(p, on, "left").select(
-                "interval_start", "ccrid",
-                *[(F.col(m) + F.coalesce(F.col(f"_p_{m}"), F.lit(0))).alias(m) for m in MEASURES])
-            # The null creative is a key of its own, so the side a row came from is
-            # told by a flag, not by a null key.
-            here = totals.withColumn("_in_batch", F.lit(True))
-            merged = here.join(p, on, "full_outer").select(
-                F.when(F.col("_in_batch").isNotNull(), F.col("ccrid")).otherwise(F.col("_pc"))
-                .alias("ccrid"),
-                *[(F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_p_{m}"), F.lit(0)))
-                  .alias(m) for m in MEASURES])
-            totals = merged
-        typed = [F.col(c).cast("bigint").alias(c) for c in COUNTERS] + \
-                [F.col(m).cast(SUM_TYPE).alias(m) for m in MONEY]
-        write_batch(running.select("interval_start", "ccrid", *typed),
-                    f"{output_dir}/running", batch_id)
-        write_batch(totals.select("ccrid", *typed), state_dir, batch_id)
-    finally:
-        deltas.unpersist()
+from adtally.streaming.ad_stream import DELTA_SCHEMA
 
 
 def start_running_totals_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str,
                                 interval_seconds: int = 5,
                                 available_now: bool = False) -> StreamingQuery:
-    """Report running per-creative totals for every interval, as batches arrive."""
-    state_dir = f"{checkpoint_dir}/running_state"
-    writer = stream.writeStream.option("checkpointLocation", f"{checkpoint_dir}/source") \
-        .foreachBatch(lambda batch, batch_id: process_running_batch(
-            batch, batch_id, output_dir, state_dir, interval_seconds))
+    """Keep the measures of each interval and creative up to date as envelopes arrive."""
+    decoded = ads.decode_envelopes(stream, "delivery_id", "arrival_ts")
+    writer = rollups.interval_metrics(decoded, interval_seconds, exact=True).writeStream \
+        .outputMode("update").option("checkpointLocation", checkpoint_dir) \
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/intervals", batch_id))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{interval_seconds} seconds"))
     return writer.start()
 
 
 def running_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per (interval, creative): the row of the latest batch reporting it."""
-    rows = read_batches(spark, f"{output_dir}/running", RUNNING_SCHEMA)
-    latest = F.max_by(F.struct(*MEASURES), "batch_id")
-    out = rows.groupBy("interval_start", "ccrid").agg(latest.alias("m"))
-    return out.select("interval_start", "ccrid", *[F.col(f"m.{c}").alias(c) for c in COUNTERS],
-                      *[F.col(f"m.{m}").cast("double").alias(m) for m in MONEY])
+    """One row per (interval, creative): the creative's totals up to and including it."""
+    rows = read_batches(spark, f"{output_dir}/intervals", DELTA_SCHEMA)
+    # The latest state of each run; a run with a new checkpoint starts from nothing.
+    latest = rows.groupBy("run", "interval_start", "ccrid") \
+        .agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("m"))
+    return rollups.running_totals(latest.select("interval_start", "ccrid", "m.*")
+                                  .groupBy("interval_start", "ccrid").agg(*ads.resum_aggs(exact=True)))

@@ -16,6 +16,10 @@ EVENT_TYPES = {"IMPRESSION", "CLICK", "CONVERSION", "WIN", "BID"}
 _AMOUNT = re.compile(r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[dDfF]?\s*$")
 
 
+class WrittenNumber(str):
+    """A number with a fraction or exponent, as the text it has in the source."""
+
+
 def _loads_prefix(text: str):
     """First JSON value of ``text`` after white space; trailing text ignored.
 
@@ -23,7 +27,7 @@ def _loads_prefix(text: str):
     Returns (value, end) or raises ValueError.
     """
     s = text.lstrip(" \t\r\n")
-    dec = json.JSONDecoder()
+    dec = json.JSONDecoder(parse_float=WrittenNumber)
     try:
         return dec.raw_decode(s)
     except ValueError:
@@ -103,8 +107,10 @@ def decode_record(line: str):
         return bad
     if "messages" in obj and obj["messages"] is not None:
         m = obj["messages"]
-        if not isinstance(m, list) or not all(isinstance(x, str) for x in m):
+        if not isinstance(m, list) or any(isinstance(x, (list, dict)) for x in m):
             return bad
+    if any(isinstance(obj.get(f), (list, dict)) for f in ("age", "name", "error")):
+        return bad
     out = {"reject_reason": None}
     for f in ("age", "name", "error"):
         out[f] = _as_text(obj[f]) if f in obj else RECORD_DEFAULTS[f]

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import brute
+import pytest
 from conftest import envelopes_df
 
 from adtally.operators import ads
@@ -169,3 +170,13 @@ def test_amount_is_exact_nine_decimals(spark):
                   ("CONVERSION", b'{"params":{"ccrid":"c","payout":"1e-12"}}')])
     got = {r.delivery_id: r.amount for r in ads.decode_envelopes(envelopes_df(spark, rows)).collect()}
     assert got == {1: Decimal("0.123456790"), 2: Decimal("2.500000000"), 3: Decimal("0E-9")}
+
+
+@pytest.mark.parametrize("millis", ["-9223372036854775808", "-9223372036854775", "9223372036854775807"])
+def test_extreme_event_times_are_no_event_times(spark, millis):
+    from adtally.operators import monitor
+    # A made-up envelope with a corrupted time header.
+    row = (1, dt.datetime(2024, 1, 5), {"type": "BID", "timestamp": millis}, b'{"ccrid":"c"}')
+    fields = ads.envelope_fields(envelopes_df(spark, [row]))
+    assert fields.first().event_ts is None
+    assert monitor.late_envelopes(fields, 3600).count() == 0

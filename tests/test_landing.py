@@ -11,9 +11,9 @@ from conftest import lines_df
 
 from adtally.operators import files, nested, records, text
 from adtally.plans import landing
-from adtally.sources.tables import read_table, table_path
+from adtally.sources.tables import read_table
 
-# Made-up record lines; the last four are malformed on purpose.
+# Made-up record lines; the last nine are malformed on purpose.
 RECORD_LINES = [
     '{"age":"41","name":"kim","messages":["hi"],"error":"true","extra":"1"}',
     '{"error":true}',
@@ -24,15 +24,29 @@ RECORD_LINES = [
     '{"error":"x","messages":"hi"}',
     'age":"41","error":"true"}',
     '',
-    '{"error":"x","messages":["a",1]}',
+    '{"error":"x","messages":["a",[1]]}',
+    '{"error":{"code":5}}',
+    '{"error":"a"} {"error":"b"}',
+    '{"error":"a"}}',
+    '{"error":"a"} junk}',
+    '{"error":"a"},{"error":"b"}',
 ]
 
 
+def test_record_values_keep_their_text(spark):
+    # Made-up record lines with numbers, repeated keys and braces inside texts.
+    lines = ['{"age":1.50,"error":1e2}', '{"messages":"x","messages":["a",1,true,null]}', '{"error":"a}{"}']
+    rows = records.json_defaults(lines_df(spark, lines)).orderBy("line_no").collect()
+    assert (rows[0].age, rows[0].error) == ("1.50", "1e2")
+    assert rows[1].messages == ["a", "1", "true", None]
+    assert rows[2].error == "a}{"
+
+
 def test_record_defaults_and_rejects(spark):
     df = records.json_defaults(lines_df(spark, RECORD_LINES))
     got = [r.asDict() for r in df.orderBy("line_no").collect()]
     assert [g["error"] for g in got[:6]] == ["true", "true", "false", "", "", None]
-    assert [g["reject_reason"] for g in got] == [None] * 6 + ["bad_json"] * 4
+    assert [g["reject_reason"] for g in got] == [None] * 6 + ["bad_json"] * 9
     assert got[3]["age"] == "29" and got[3]["messages"] == ["msg 1", "msg 2", "msg 3"]
     assert got[3]["name"] == "mkyong"
     assert got[0]["age"] == "41" and got[0]["messages"] == ["hi"]
@@ -154,7 +168,7 @@ def _duck(folder, zone: str = "UTC"):
     con = duckdb.connect()
     for name in ("ad_envelopes", "record_lines", "text_lines", "nested_lines",
                  "committed_files", "creative_daily_totals"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     con.execute(f"SET TimeZone = '{zone}'")
     return con
 

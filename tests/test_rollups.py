@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.operators import ads, audience, monitor, redelivery, rollups, totals
+from adtally.schemas import COUNTERS
 from adtally.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -185,7 +186,6 @@ def test_redelivered_brute(spark, env, rows):
 
 
 def test_dedup_metrics_counts_each_once(spark, env, rows):
-    kept = redelivery.without_later_copies(env)
     seen = set()
     n = 0
     for r in sorted(rows, key=lambda r: (r["arrival"], r["delivery_id"])):
@@ -193,8 +193,9 @@ def test_dedup_metrics_counts_each_once(spark, env, rows):
         if key in seen:
             continue
         seen.add(key)
-        n += 1
-    assert kept.count() == n
+        n += brute.decode_envelope(r["headers"], r["body"])[-1] is None
+    counted = redelivery.metrics_without_copies(env).agg(F.sum(sum(map(F.col, COUNTERS), F.lit(0)))).first()[0]
+    assert counted == n
 
 
 def test_upsert_merge(spark):
@@ -382,3 +383,27 @@ def test_buckets_ignore_session_time_zone(spark, decoded):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == utc and hourly == hourly_utc
+
+
+def test_anomalies_flag_a_peak_and_a_stop(spark):
+    from adtally.operators.anomalies import creative_anomalies
+    # Made-up traffic: "a" has 20 clicks an hour, 200 in hour 20, and none after hour 40; "b" goes on.
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(start + dt.timedelta(hours=h, seconds=k), c, "CLICK", Decimal(0), None)
+            for c, end in (("a", 41), ("b", 60)) for h in range(end) for k in range(200 if (c, h) == ("a", 20) else 20)]
+    decoded = spark.createDataFrame(rows, "arrival_ts timestamp, ccrid string, type string, amount decimal(28,9), reject_reason string")
+    found = {(r.ccrid, int((r.hour_start.astimezone(UTC) - start).total_seconds() // 3600), r.metric): r.value
+             for r in creative_anomalies(decoded, 12, 3.0).collect()}
+    assert found[("a", 20, "clicks")] == 200
+    assert found[("a", 41, "clicks")] == 0
+    assert not any(key[0] == "b" for key in found)
+
+
+def test_audit_counts_each_reason(spark, env, rows, decoded):
+    audit = monitor.batch_audit(decoded, 5)
+    total = audit.agg(*(F.sum(c).alias(c) for c in audit.columns[1:])).first()
+    reasons = defaultdict(int)
+    for r in rows:
+        reasons[r["reason"]] += 1
+    for reason in ("bad_type", "bad_json", "missing_params", "bad_amount"):
+        assert total[reason] == reasons[reason]

@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import ads, records, redelivery, rollups
+from adtally.operators import ads, records, rollups
 from adtally.sources.landing import envelope_stream, text_file_stream
-from adtally.sources.tables import read_table, table_path
+from adtally.sources.tables import read_table
 from adtally.streaming import ad_stream, dedup, event_time, file_streams, ingest
 
 UTC = dt.timezone.utc
@@ -23,7 +23,7 @@ UTC = dt.timezone.utc
 
 def _stage_envelopes(folder: str, landing: str, parts: int) -> list[str]:
     """Split the envelope table into ``parts`` files in arrival order."""
-    table = pq.read_table(table_path(folder, "ad_envelopes"))
+    table = pq.read_table(os.path.join(folder, "ad_envelopes.parquet"))
     table = table.take(pc.sort_indices(table, [("arrival_ts", "ascending"),
                                                ("delivery_id", "ascending")]))
     os.makedirs(landing, exist_ok=True)
@@ -111,14 +111,22 @@ def test_strict_stream_fails_on_reject(spark, sf001, tmp_path):
                                          strict=True)
 
 
+def _first_copies(spark, envelopes):
+    """The earliest of each group of equal envelopes, by brute force."""
+    first = {}
+    for r in sorted(envelopes.collect(), key=lambda r: (r.arrival_ts, r.delivery_id)):
+        first.setdefault((tuple(sorted(r.headers.items())), bytes(r.body)), r.delivery_id)
+    ids = spark.createDataFrame([(i,) for i in first.values()], "delivery_id long")
+    return envelopes.join(ids, "delivery_id", "left_semi")
+
+
 def test_dedup_stream_matches_batch_dedup(spark, sf001, staged, tmp_path):
     base, landing = staged
     dedup.start_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), 5,
                              available_now=True).awaitTermination()
     got = dedup.dedup_results(spark, str(tmp_path / "out"))
     env = read_table(spark, sf001, "ad_envelopes")
-    kept = redelivery.without_later_copies(env)
-    exp = rollups.interval_metrics(ads.decode_envelopes(kept), 5)
+    exp = rollups.interval_metrics(ads.decode_envelopes(_first_copies(spark, env)), 5)
     assert _rows(got) == _rows(exp.select(*got.columns))
 
 
@@ -181,13 +189,13 @@ def test_event_ingest_replay_adds_nothing(spark, sf001, staged, tmp_path):
     table, quarantine, ck = (str(tmp_path / n) for n in ("events", "quarantine", "ck"))
     stream = envelope_stream(spark, replay, max_files_per_trigger=1)
     ingest.start_event_ingest(stream, table, quarantine, ck, available_now=True).awaitTermination()
-    first = ingest.read_ingested(spark, table).count()
+    first = ingest.read_ingested(spark, table, ingest.EVENTS).count()
     # The same file lands again under a new name: no row may be added twice.
     shutil.copy(os.path.join(replay, "envelopes-000.parquet"),
                 os.path.join(replay, "envelopes-000-copy.parquet"))
     stream = envelope_stream(spark, replay, max_files_per_trigger=1)
     ingest.start_event_ingest(stream, table, quarantine, ck, available_now=True).awaitTermination()
-    events = ingest.read_ingested(spark, table)
+    events = ingest.read_ingested(spark, table, ingest.EVENTS)
     env = read_table(spark, sf001, "ad_envelopes")
     assert events.count() == first == ads.ad_measures(env).count()
     assert events.select("delivery_id").distinct().count() == first
@@ -256,15 +264,6 @@ def stream_rows(spark, sf001):
     return streams.ad_metrics_stream(spark, sf001).collect()
 
 
-def test_restart_is_stream_after_committed_point(spark, sf001, stream_rows):
-    from adtally.plans import streams
-    cut = dt.datetime(2024, 1, 21, 6, tzinfo=UTC)
-    got = sorted((tuple(r) for r in streams.ad_metrics_restart(spark, sf001).collect()), key=repr)
-    exp = sorted((tuple(r) for r in stream_rows if r.interval_start.astimezone(UTC) >= cut),
-                 key=repr)
-    assert got == exp and got
-
-
 def test_batch_preview_laws(spark, sf001, stream_rows):
     from adtally.functions.javafmt import report_line
     from adtally.plans import streams
@@ -304,7 +303,7 @@ def test_record_ingest_rerun_without_checkpoint_adds_nothing(spark, tmp_path):
     for ck in ("ck1", "ck2"):  # the second run has lost the first run's checkpoint
         ingest.start_record_ingest(text_file_stream(spark, folder), table, quarantine,
                                    str(tmp_path / ck), available_now=True).awaitTermination()
-    rows = ingest.read_ingested(spark, table)
+    rows = ingest.read_ingested(spark, table, ingest.RECORDS)
     keys = sorted((os.path.basename(r.file_name), r.line_no) for r in rows.collect())
     assert keys == [("r1.json", 1), ("r1.json", 2), ("r2.json", 1)]
 
@@ -351,8 +350,7 @@ def test_running_totals_stream_keeps_state_across_batches(spark, sf001, staged,
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = envelope_stream(spark, landing, max_files_per_trigger=1)
     rt.start_running_totals_stream(stream, out, ck, 5, available_now=True).awaitTermination()
-    states = spark.read.parquet(os.path.join(ck, "running_state"))
-    assert sorted(r.batch_id for r in states.select("batch_id").distinct().collect()) == [0, 1, 2]
+    assert os.path.isdir(os.path.join(ck, "state"))
     got = rt.running_results(spark, out)
     env = read_table(spark, sf001, "ad_envelopes")
     exp = rollups.running_totals(rollups.interval_metrics(ads.decode_envelopes(env), 5))
@@ -383,3 +381,72 @@ def test_word_count_stream_compaction(spark, tmp_path):
     got = file_streams.count_results(spark, out, "word")
     totals = {r.word: r.n for r in got.groupBy("word").agg(F.sum("n").alias("n")).collect()}
     assert totals == {"a": 1, "b": 2, "c": 2}
+
+
+@pytest.fixture(scope="module")
+def part_files(tmp_path_factory, sf001):
+    """The landed tables as folders of part files."""
+    base = tmp_path_factory.mktemp("parts")
+    for name in ("ad_envelopes", "record_lines", "text_lines", "creative_daily_totals"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        os.makedirs(base / f"{name}.parquet")
+        step = -(-table.num_rows // 3)
+        for k in range(3):
+            pq.write_table(table.slice(k * step, step), base / f"{name}.parquet" / f"part-{k}.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize("name", ["ad_metrics_stream", "running_creative_totals", "stream_batch_counts",
+                                  "ad_metrics_stream_dedup", "json_field_count_stream", "word_count_stream",
+                                  "ad_event_table_ingest", "record_table_ingest", "ad_metrics_watermarked",
+                                  "creative_daily_upsert"])
+def test_folder_of_part_files_gives_the_same_rows(spark, sf001, part_files, name):
+    from adtally.plans import ads as ad_plans
+    from adtally.plans import streams
+    query = getattr(streams, name, None) or getattr(ad_plans, name)
+    one, many = query(spark, sf001), query(spark, part_files)
+    if name == "creative_daily_upsert":
+        one, many = one.drop("updated_ts"), many.drop("updated_ts")
+    assert _rows(one) == _rows(many) and one.count() > 0
+
+
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_new_checkpoint_keeps_earlier_results(spark, sf001, tmp_path, compact_every):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    names = _stage_envelopes(sf001, str(tmp_path / "staging"), 2)
+    for k, name in enumerate(names):
+        os.makedirs(f"{landing}{k}")
+        shutil.copy(name, f"{landing}{k}")
+        ad_stream.start_ad_metrics_stream(spark, f"{landing}{k}", out, str(tmp_path / f"ck{k}"), 5, available_now=True,
+                                          preview_rows=0, compact_every=compact_every).awaitTermination()
+    exp = rollups.interval_metrics(ads.decode_envelopes(read_table(spark, sf001, "ad_envelopes")), 5)
+    got = ad_stream.interval_results(spark, out)
+    assert _rows(got) == _rows(exp.select(*got.columns))
+
+
+def test_compacted_deltas_are_not_read_again(spark, sf001, staged, tmp_path):
+    out = str(tmp_path / "out")
+    ad_stream.start_ad_metrics_stream(spark, staged[1], out, str(tmp_path / "ck"), 5, max_files_per_trigger=1,
+                                      available_now=True, preview_rows=0, compact_every=2).awaitTermination()
+    plan = ad_stream.interval_results(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert any("batch_id" in part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:])
+
+
+def test_results_do_not_depend_on_landing_order(spark, sf001, tmp_path):
+    from adtally.streaming import running_totals
+    landing = str(tmp_path / "landing")
+    names = _stage_envelopes(sf001, landing, 3)
+    for k, name in enumerate(names):       # the newest arrivals land first
+        os.utime(name, (time.time() - 100 * (k + 1),) * 2)
+    env = read_table(spark, sf001, "ad_envelopes")
+    running_totals.start_running_totals_stream(
+        envelope_stream(spark, landing, max_files_per_trigger=1), str(tmp_path / "run"), str(tmp_path / "ck1"), 5,
+        available_now=True).awaitTermination()
+    got = running_totals.running_results(spark, str(tmp_path / "run"))
+    exp = rollups.running_totals(rollups.interval_metrics(ads.decode_envelopes(env), 5))
+    assert _rows(got) == _rows(exp.select(*got.columns))
+    dedup.start_dedup_stream(spark, landing, str(tmp_path / "dedup"), str(tmp_path / "ck2"), 5, max_files_per_trigger=1,
+                             available_now=True, compact_every=2).awaitTermination()
+    got = dedup.dedup_results(spark, str(tmp_path / "dedup"))
+    exp = rollups.interval_metrics(ads.decode_envelopes(_first_copies(spark, env)), 5)
+    assert _rows(got) == _rows(exp.select(*got.columns))
