@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adtally.llm.components import saved
-from adtally.llm.toxicity import labelled_sample
+from adtally.llm.labelled import labelled_sample
 from adtally.llm.words import NOT_SPACE, mix, pieces, shingles, split_words, text_bytes
 
 #: Labelled documents to learn from at most, picked by a hash of their id.

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adtally.llm.components import saved
+from adtally.llm.labelled import labelled_sample
 from adtally.llm.words import ALPHANUMERIC, Words, pieces, split_words
 
 #: Words are counted by hash, in so many classes.
@@ -42,16 +43,6 @@ class ToxicWords:
     slope: float = 1.0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, size: int) -> DataFrame:
-    """At most ``size`` labelled texts, ``text, label``, each id once; learning uses no other rows."""
-    rows = labels.where(F.col(label).isin(0, 1) & learn_from) \
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")) \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    # At most ``size`` rows of two numbers, so one side always fits in memory.
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .join(F.broadcast(rows), "doc_id").select("doc_id", "text", "label")
-
-
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, learn_from: Column, sample: int = SAMPLE) -> ToxicWords:
     """Learn from ``labels.toxic`` of the rows for which ``learn_from`` (on doc_id) holds."""
     texts = saved(labelled_sample(docs, labels, "toxic", learn_from, sample))
@@ -98,8 +89,10 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for piece in pieces(batch, "text"):
             words = split_words(piece.column("text"), ALPHANUMERIC)
-            label = piece.column("label").to_numpy()[words.rows()]
-            counts += np.bincount(_classes(words) + CLASSES * (1 - label), minlength=2 * CLASSES).reshape(2, -1)
+            # Each document counts a word once, however often it repeats it.
+            each = np.unique(words.rows() * CLASSES + _classes(words))
+            label = piece.column("label").to_numpy()[each // CLASSES]
+            counts += np.bincount(each % CLASSES + CLASSES * (1 - label), minlength=2 * CLASSES).reshape(2, -1)
     there = np.flatnonzero(counts.sum(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), *map(pa.array, counts[:, there])],
                                      ["class", "toxic", "other"])
