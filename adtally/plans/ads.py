@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions.buckets import utc_day
 from adtally.functions.envelope import epoch_millis_ts, header
-from adtally.operators import ads, anomalies, audience, monitor, redelivery, rollups, totals
+from adtally.operators import ads, anomalies, attribution, audience, monitor, redelivery, rollups, totals
 from adtally.session import work_dir
 from adtally.sinks import totals_store
 from adtally.sources.landing import envelope_stream
@@ -254,3 +255,32 @@ def collector_reject_reasons(spark, data_dir):
 def creative_activity_span(spark, data_dir):
     """Per creative: first and last accepted arrival, active days and envelopes."""
     return audience.creative_activity_span(_decoded(spark, data_dir, "arrival_ts"))
+
+
+def _fingerprinted(spark, data_dir, *keep: str) -> DataFrame:
+    """Decoded envelopes with the fingerprint that redelivered copies share."""
+    env = redelivery.fingerprint(_envelopes(spark, data_dir)) \
+        .withColumn("event_ts", epoch_millis_ts(header("headers", "timestamp")))
+    return ads.decode_envelopes(env, "fp1", "fp2", *keep)
+
+
+def campaign_frequency(spark, data_dir):
+    """Per campaign: how many users saw its ads once, twice and so on."""
+    return audience.campaign_frequency(_fingerprinted(spark, data_dir))
+
+
+def conversion_attribution(spark, data_dir):
+    """Each conversion with the user's latest click on the same creative within seven days."""
+    return attribution.conversion_attribution(_fingerprinted(spark, data_dir, "delivery_id", "event_ts"), 7)
+
+
+def creative_daily_totals_compacted(spark, data_dir):
+    """Stored daily totals after adding the totals stream's pending batches, each once."""
+    return totals.add_batches(*(read_table(spark, data_dir, name) for name in (
+        "creative_daily_totals", "totals_deltas", "applied_batches")))
+
+
+def creative_daily_totals_backfill(spark, data_dir):
+    """Stored daily totals with every day that has raw envelopes recomputed from them."""
+    days = _envelopes(spark, data_dir).select(utc_day("arrival_ts").alias("day"))
+    return totals.replace_days(read_table(spark, data_dir, "creative_daily_totals"), creative_daily_deltas(spark, data_dir), days)

@@ -44,6 +44,16 @@ def json_key_inventory(spark, data_dir):
     return records.json_key_inventory(_lines(spark, data_dir, "record_lines"))
 
 
+def record_files_strict(spark, data_dir):
+    """Per landed record file: whether all its lines can be decoded, and the first that can't."""
+    return records.file_acceptance(_lines(spark, data_dir, "record_lines"))
+
+
+def error_message_terms(spark, data_dir):
+    """Words of record messages with how often records that hold them report an error."""
+    return records.error_message_terms(_lines(spark, data_dir, "record_lines"))
+
+
 def tokens(spark, data_dir):
     """Every landed text line split into space-separated tokens, with positions."""
     return text.tokens(_lines(spark, data_dir, "text_lines"))

@@ -9,7 +9,9 @@ table, so the returned DataFrame is what a reader of that table sees.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.buckets import utc_instant
 from adtally.plans import landing
 from adtally.session import work_dir
 from adtally.sources.landing import envelope_stream, line_table_stream
@@ -18,6 +20,9 @@ from adtally.streaming import (ad_stream, dedup, event_time, file_streams, inges
                                running_totals)
 from adtally.streaming.counts import run_arrival_counts
 
+#: The start of the stream that leaves earlier files alone.
+NEW_FILES_SINCE = "2024-01-16 00:00:00"
+
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope_stream(spark, *table_files(spark, data_dir, "ad_envelopes"))
@@ -64,6 +69,32 @@ def json_field_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_streams.count_results(spark, f"{run}/out", "error")
 
 
+def json_field_count_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON field count stream started on a folder with files, counting only later ones."""
+    run = work_dir(spark, "json_field_count_new_files")
+    lines = line_table_stream(spark, *table_files(spark, data_dir, "record_lines")) \
+        .where(F.col("landed_ts") >= utc_instant(NEW_FILES_SINCE))
+    file_streams.start_json_field_count_stream(lines, f"{run}/out", f"{run}/checkpoint", 1, "error",
+                                               available_now=True).awaitTermination()
+    return file_streams.count_results(spark, f"{run}/out", "error")
+
+
+def ad_metrics_stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the ad metrics stream: input rows, seconds, and whether it kept up.
+
+    The figures are the stream's own progress reports, of which Spark keeps the latest hundred.
+    """
+    run = work_dir(spark, "ad_metrics_stream_latency")
+    folder, files = table_files(spark, data_dir, "ad_envelopes")
+    query = ad_stream.start_ad_metrics_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", 5, glob=files,
+                                              available_now=True, preview_rows=0, max_files_per_trigger=1)
+    query.awaitTermination()
+    batches = [(p["batchId"], p["numInputRows"], p["durationMs"]["triggerExecution"] / 1000)
+               for p in query.recentProgress if p["numInputRows"]]
+    return spark.createDataFrame(batches, "batch_id BIGINT, input_rows BIGINT, seconds DOUBLE") \
+        .withColumn("within_interval", F.col("seconds") <= 5)
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per 1-second landing interval, read as a stream."""
     run = work_dir(spark, "word_count_stream")
