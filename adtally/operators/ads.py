@@ -101,17 +101,18 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
     # Reason and fields are computed in one projection, where common parts (the
     # amount parse, the fallback) are evaluated once per row.
     fields = parsed.select(*keep, "type", reason.alias("_reason"),
-                           *[as_written(text, c, routed(c)).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
-                           F.coalesce(amount, zero_amount()).alias("_amount"))
+                           *[routed(c).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
+                           F.coalesce(amount, zero_amount()).alias("_amount"), text.alias("_text"))
     ok = F.col("_reason").isNull()
     decoded = F.struct(
         F.col("_reason").alias("reject_reason"),
-        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid", "amount")])
+        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid", "amount")],
+        F.col("_text").alias("text"))
     # Second barrier: later filters on reject_reason read the computed column
     # instead of re-evaluating the validation expressions.
     out = barrier(fields, decoded, "_d", *keep, "type")
-    return out.select(*keep, "type", "_d.ccrid", "_d.campaign_id", "_d.uuid", "_d.amount",
-                      "_d.reject_reason")
+    ids = [as_written(F.col("_d.text"), c, F.col(f"_d.{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid")]
+    return out.select(*keep, "type", *ids, "_d.amount", "_d.reject_reason")
 
 
 def ad_events(envelopes: DataFrame) -> DataFrame:
