@@ -117,17 +117,15 @@ def _cuts(parts: int, shift: np.uint64) -> np.ndarray:
     return np.array([(k << 52) // parts for k in range(1, parts)], np.uint64) << shift
 
 
-def _row(schema: dict, **values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([values.get(k)], t) for k, t in schema.items()], list(schema))
-
-
 _LISTS = {"ids": pa.list_(pa.int64()), "nodes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
 _PACKED = {"bucket": pa.int32(), "entries": pa.binary(), "who": pa.binary(), "counts": pa.binary()} | _LISTS
 _FOUND = {"node": pa.int64(), "size": pa.int32(), "prefix": pa.int32(), "grams": pa.list_(pa.int64())} | _LISTS
 
 
-def _packed(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r.get(k) for r in rows], t) for k, t in _PACKED.items()], list(_PACKED))
+def _packed(rows: list[dict], schema: dict | None = None) -> pa.RecordBatch:
+    """A batch of ``rows``; a column that a row lacks is null."""
+    schema = schema or _PACKED
+    return pa.RecordBatch.from_arrays([pa.array([r.get(k) for r in rows], t) for k, t in schema.items()], list(schema))
 
 
 def _grams(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -144,8 +142,7 @@ def _grams(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterator[pa
             first = np.zeros(len(node), bool)
             first[np.unique(node, return_index=True)[1]] = True
             row = keys >> TOKEN_BITS
-            entries = np.sort(((keys & TOKEN) << SPARE) | row)[:] if first.all() else \
-                np.sort((((keys & TOKEN) << SPARE) | row)[first[row.astype(np.int64)]])
+            entries = np.sort((((keys & TOKEN) << SPARE) | row)[first[row.astype(np.int64)]])
             rows = [{"bucket": int(node[0] % np.uint64(parts)), **docs}]
             for bucket, part in enumerate(np.split(entries, np.searchsorted(entries, cuts))):
                 if len(part):
@@ -208,7 +205,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
 def _candidates(table: pa.Table, percent: int) -> pa.Table:
     """Sets with a shared n-gram in their prefix: their shared n-grams, rarest first."""
     schema = pa.schema(_FOUND)
-    out = [_row(_FOUND, **{k: r[k] for k in _LISTS}) for r in _documents(table)]
+    out = [_packed(_documents(table), _FOUND)]
     entries = _unpack(table, "entries", np.uint64)
     if entries:
         entry, node = np.concatenate(entries), np.concatenate(_unpack(table, "who", np.uint64))
