@@ -26,7 +26,7 @@ DIVISIONS, LEAF, DESCENTS = 4, 1500, 2
 #: Best finds that one comparison passes on to a point.
 FINDS = 5
 #: Steps of a search, points that one step visits, and nearest points that a search remembers.
-STEPS, WIDTH, POOL = 5, 100, 200
+STEPS, WIDTH, POOL = 5, 140, 280
 #: Points whose neighbourhoods one task compares.
 TOGETHER = 500
 
