@@ -21,8 +21,9 @@ from adtally.llm.words import pieces, text_bytes
 LENGTH = 64
 STATE = 8
 SIDE_BY_SIDE = 8192
-#: Documents of each language to learn from at most, picked by a hash of their id.
-SAMPLE = 400
+#: Documents of each language to learn from at most, and of all together, picked by a hash of their
+#: id; of each, a random excerpt of so many characters.
+SAMPLE, IN_ALL, EXCERPT = 400, 50_000, 2000
 #: Training: windows of a step, steps, and the highest learning rate.
 BATCH, STEPS, RATE = 256, 400, 0.03
 
@@ -50,10 +51,13 @@ def fit_languages(docs: DataFrame, learn_from: Column, sample: int = SAMPLE, see
     few = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0) & learn_from) \
         .select(F.col("doc_id").cast("long").alias("doc_id"), "lang").distinct() \
-        .withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= sample).select("doc_id", "lang")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").join(picked, ["doc_id", "lang"]) \
-        .select("lang", F.substring("text", 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 2000, F.lit(1)))
-                                    .cast("int"), F.lit(2000)).alias("text"), "doc_id").orderBy("doc_id", "text").toPandas()
+        .withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= sample) \
+        .orderBy("nth", "lang").limit(IN_ALL).select("doc_id", "lang")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1) + 1
+    # The picked ids are at most IN_ALL rows, so the texts need not be shuffled to meet them.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]) \
+        .select("lang", F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("text"), "doc_id") \
+        .orderBy("doc_id", "text").toPandas()
     if rows.empty:
         return None
     languages = sorted(rows["lang"].unique())
