@@ -8,8 +8,12 @@ table, so the returned DataFrame is what a reader of that table sees.
 
 from __future__ import annotations
 
+from functools import partial
+from queue import Queue
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from adtally.functions.buckets import utc_instant
 from adtally.plans import landing
@@ -22,6 +26,30 @@ from adtally.streaming.counts import run_arrival_counts
 
 #: The start of the stream that leaves earlier files alone.
 NEW_FILES_SINCE = "2024-01-16 00:00:00"
+#: Seconds to wait for a stream's next report; they arrive shortly after the stream has ended.
+REPORT_WAIT = 300
+
+
+class _BatchReports(StreamingQueryListener):
+    """Keeps ``(run id, figures)`` of every micro-batch as it finishes, and None at a run's end."""
+
+    def __init__(self) -> None:
+        self.reports: Queue = Queue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.reports.put((str(p.runId), (p.batchId, p.numInputRows, p.durationMs["triggerExecution"] / 1000)))
+
+    def onQueryTerminated(self, event) -> None:
+        self.reports.put((str(event.runId), None))
+
+    def of_run(self, run_id: str) -> list[tuple[int, int, float]]:
+        """All figures of a run that has ended."""
+        every = iter(partial(self.reports.get, timeout=REPORT_WAIT), (run_id, None))
+        return [figures for run, figures in every if run == run_id and figures]
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +110,20 @@ def json_field_count_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_metrics_stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the ad metrics stream: input rows, seconds, and whether it kept up.
 
-    The figures are the stream's own progress reports, of which Spark keeps the latest hundred.
+    The figures are the stream's own progress reports, gathered as each batch finishes: the
+    stream itself keeps only the latest hundred.
     """
     run = work_dir(spark, "ad_metrics_stream_latency")
     folder, files = table_files(spark, data_dir, "ad_envelopes")
-    query = ad_stream.start_ad_metrics_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", 5, glob=files,
-                                              available_now=True, preview_rows=0, max_files_per_trigger=1)
-    query.awaitTermination()
-    batches = [(p["batchId"], p["numInputRows"], p["durationMs"]["triggerExecution"] / 1000)
-               for p in query.recentProgress if p["numInputRows"]]
+    listener = _BatchReports()
+    spark.streams.addListener(listener)
+    try:
+        query = ad_stream.start_ad_metrics_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", 5, glob=files,
+                                                  available_now=True, preview_rows=0, max_files_per_trigger=1)
+        query.awaitTermination()
+        batches = [figures for figures in listener.of_run(str(query.runId)) if figures[1]]
+    finally:
+        spark.streams.removeListener(listener)
     return spark.createDataFrame(batches, "batch_id BIGINT, input_rows BIGINT, seconds DOUBLE") \
         .withColumn("within_interval", F.col("seconds") <= 5)
 
