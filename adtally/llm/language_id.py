@@ -77,17 +77,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return with_language(rows, model, "doc_id").select("doc_id", "_language.lang_pred", "_language.score")
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFrame:
     """Add ``_language (lang_pred, score)`` to the documents' own columns, or to those in ``keep``."""
     kept = [field for field in docs.schema if not keep or field.name in keep]
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return docs.select(*(field.name for field in kept), F.struct(
             F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")).alias("_language"))
     schema = T.StructType([*kept, T.StructField("_language", T.StructType([
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))])
     names = [field.name for field in kept]
-    return docs.withColumn("_letters", has_letter).mapInArrow(lambda batches: _identify(batches, model, names), schema)
+    return docs.withColumn("_letters", has_letter()).mapInArrow(lambda batches: _identify(batches, model, names), schema)
 
 
 def _windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
