@@ -21,12 +21,15 @@ from adtally.llm.components import saved
 
 #: Neighbours that a point keeps, and reverse neighbours that join in at most.
 NEIGHBOURS = 24
-#: Random divisions into leaves, points of a leaf, and rounds of descent.
-DIVISIONS, LEAF, DESCENTS = 4, 1500, 2
+#: Random divisions into leaves, and points of a leaf.
+DIVISIONS, LEAF = 4, 1500
+#: The descent ends after a round that changes at most this share of the points' neighbour lists.
+SETTLED = 0.1
 #: Best finds that one comparison passes on to a point.
 FINDS = 5
-#: Steps of a search, points that one step visits, and nearest points that a search remembers.
-STEPS, WIDTH, POOL = 5, 140, 280
+#: Points that one step of a search visits, and nearest points that it remembers.  It ends when
+#: it has visited all of these.
+WIDTH, POOL = 140, 280
 #: Points whose neighbourhoods one task compares.
 TOGETHER = 500
 
@@ -78,14 +81,19 @@ def neighbour_graph(points: DataFrame, dims: int, seed: int = 3) -> DataFrame:
     graph = _nearest(leaves.join(parts, "leaf").groupBy("leaf", F.pmod(F.xxhash64("id", "leaf"), F.col("parts")))
                      .applyInArrow(lambda table: _within(table, dims), f"id long, near {NEAR}"), NEIGHBOURS)
     tasks = max(1, -(-count // TOGETHER))
-    for _ in range(DESCENTS):
-        graph = saved(graph)
+    graph, changed = saved(graph), count
+    while changed > SETTLED * count:
         worst = F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["sim"]).otherwise(-2.0).cast("float")
         known = points.join(graph.select("id", worst.alias("worst")), "id", "left")
         finds = _neighbourhoods(graph, known).groupBy(F.pmod("at", F.lit(tasks))) \
             .applyInArrow(lambda table: _descend(table, dims), f"id long, near {NEAR}")
-        graph = _nearest(graph.union(finds), NEIGHBOURS)
-    return _neighbourhoods(saved(graph), points).groupBy(F.pmod("at", F.lit(tasks))) \
+        old = F.xxhash64("near.id")
+        graph = saved(graph.withColumn("old", old).union(finds.withColumn("old", F.lit(None).cast("long"))).groupBy("id")
+                      .agg(F.flatten(F.collect_list("near")).alias("near"), F.first("old", True).alias("before"))
+                      .select("id", _best(NEIGHBOURS).alias("near"), "before"))
+        changed = graph.where(~old.eqNullSafe(F.col("before"))).count()
+        graph = graph.drop("before")
+    return _neighbourhoods(graph, points).groupBy(F.pmod("at", F.lit(tasks))) \
         .applyInArrow(_pack, "id long, ids array<long>, units binary")
 
 
@@ -96,8 +104,10 @@ def search(graph: DataFrame, queries: DataFrame, dims: int, most: int) -> DataFr
     graph = graph.repartition("id").persist()
     start = F.array(F.struct(F.lit(1.0).cast("float").alias("sim"), F.col("id").alias("id"))).cast(NEAR)
     state = queries.select(F.col("id").alias("query"), "unit", start.alias("pool"), F.array().cast("array<long>").alias("seen"))
-    for _ in range(STEPS):
+    while True:
         state = saved(state.withColumn("open", F.slice(F.array_except("pool.id", "seen"), 1, WIDTH)))
+        if state.where(F.size("open") > 0).isEmpty():
+            break
         worst = F.when(F.size("pool") == POOL, F.element_at("pool", -1)["sim"]).otherwise(-2.0).cast("float")
         visits = state.select("query", "unit", worst.alias("worst"), F.explode("open").alias("id"))
         finds = visits.join(graph, "id").mapInArrow(lambda batches: _visit(batches, dims), f"query long, near {NEAR}")
