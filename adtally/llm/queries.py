@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adtally.llm import (decontamination, language_id, mixing, neighbours, ngram_join, quality, sharding, token_counts,
-                         toxicity)
+                         toxicity, web_archive)
+from adtally.session import work_dir
 from adtally.sources.tables import read_table
 
 
@@ -80,3 +81,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _id_hash() % 5 == 0
     return language_id.identify_languages(docs, language_id.fit_languages(docs, ~held_out)) \
         .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an archive of all web pages says of each, read back from its files."""
+    folder = f"{work_dir(spark, 'web-archive')}/pages"
+    web_archive.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return web_archive.read_archive(spark, folder, payloads=False) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
