@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adtally.llm import (decontamination, language_id, mixing, neighbours, ngram_join, quality, sharding, token_counts,
-                         toxicity, web_archive)
+from adtally.llm import (decontamination, divergence, language_id, lexical_search, mixing, neighbours, ngram_join, quality,
+                         sharding, token_counts, toxicity, web_archive)
 from adtally.session import work_dir
 from adtally.sources.tables import read_table
 
@@ -89,3 +89,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archive.write_archive(read_table(spark, data_dir, "pages"), folder)
     return web_archive.read_archive(spark, folder, payloads=False) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, with their scores."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))

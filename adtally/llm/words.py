@@ -23,6 +23,8 @@ LOWER[65:91] += 32
 _BYTES = np.arange(256)
 #: ASCII digits and letters (after lower-casing) and every non-ASCII character.
 ALPHANUMERIC = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
+#: ASCII letters (after lower-casing) and every non-ASCII character.
+LETTERS = ALPHANUMERIC & (_BYTES >= 97)
 #: Everything but a space and the ASCII control characters tab to carriage return.
 NOT_SPACE = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 
