@@ -28,7 +28,7 @@ TOP_TERMS = 50
 #: Added to each term's number in each group, and the shares' unit.
 SMOOTHING, UNIT = 5, 1_000_000_000
 #: Uses of terms by groups that a slice of the index holds, about.
-SLICE = 1_000_000
+SLICE = 200_000
 #: Text that is counted at once.
 PIECE_BYTES = 16 << 20
 
@@ -48,12 +48,14 @@ def compare_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
     texts = docs.select(*(F.coalesce(F.col(given).cast("string"), F.lit("")).alias(name)
                           for given, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    uses = saved(texts.mapInArrow(_uses, "lang string, source string, term string, n long, docs long")
-                 .groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    terms = saved(uses.groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs"))
-                  .where(F.col("docs") >= least_docs).drop("docs"))
-    kept = uses.drop("docs").join(terms, ["lang", "term"])
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_words"))
+    # A term's counts from all groups meet in one task, which then also knows whether the term is kept.
+    term = Window.partitionBy("lang", "term")
+    kept = saved(texts.mapInArrow(_uses, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
+                 .groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                 .select(*_GROUP, "term", "n", F.sum("n").over(term).alias("all"), F.sum("docs").over(term).alias("docs"))
+                 .where(F.col("docs") >= least_docs).drop("docs"))
+    langs = kept.select("lang", "term", "all").distinct().groupBy("lang") \
+        .agg(F.count("*").alias("terms"), F.sum("all").alias("lang_words"))
     groups = saved(texts.select(*_GROUP).distinct()
                    .join(kept.groupBy(*_GROUP).agg(F.sum("n").alias("words")), _GROUP, "left").join(langs, "lang", "left")
                    .na.fill(0, ["words", "terms", "lang_words"])
