@@ -1,8 +1,8 @@
 """Web pages as sharded WARC files: one gzip member a record, equal payloads stored once.
 
-The layout depends on the pages and the file size alone, not on partitions or retries: records
-are sorted by page, their compressed sizes summed up along that order, and a file takes the
-records that begin within its span.  Every attempt writes under a name of its own.  Once all
+The layout depends on the pages and the file size alone, not on partitions or retries: records'
+sizes are sorted by page and summed up, and a file takes the records that begin within its span.
+Only then do the records themselves go to the task of their file, once and compressed.  Every attempt writes under a name of its own.  Once all
 files are written, those that a finished task reported get their final names, and a manifest that
 lists them is written last.  Readers open only files in the manifest.
 
@@ -11,13 +11,16 @@ Files are opened through PyArrow, so the folder may lie in any store that it kno
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,14 +32,15 @@ from adtally.llm.words import pieces
 FILE_BYTES = 32 << 20
 #: Shorter payloads are stored again instead of being referred to.
 LEAST_SHARED = 100
-#: Tasks among which the copies of one payload are dealt.
+#: Repeated payloads (about 100 bytes each) that every task gets; if there are more, they are joined by shuffling.
+FEW = 100_000
+#: Tasks among which the copies of one payload are dealt then.
 SALTS = 16
 #: Unpacked bytes that a reader hands on at once.
 BATCH_BYTES = 8 << 20
 
 MANIFEST = "_manifest"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_ORDER = ("page_id", "digest", "url")
 _RECORDS = pa.schema({"page_id": pa.int64(), "url": pa.large_string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
                       "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.large_binary()})
 
@@ -56,19 +60,12 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                         F.coalesce(F.col(payload_col).cast("string"), F.lit("")).alias("payload"))
     stored = saved(rows.mapInArrow(lambda batches: _responses(batches, date),
                                    "page_id long, url string, digest string, payload_bytes long, record binary"))
-    placed = saved(_with_first(stored).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-                   .mapInArrow(lambda batches: _placed(batches, date),
-                               "page_id long, url string, digest string, record binary, part int, at long"))
-    # One row for each partition.
-    parts = placed.groupBy("part").agg(F.sum(F.length("record").cast("long")).alias("bytes")).orderBy("part").collect()
-    before, total = {}, 0
-    for part in parts:
-        before[part.part], total = total, total + part.bytes
-    starts = spark.createDataFrame(list(before.items()), "part int, start long")
-    in_file = placed.join(F.broadcast(starts), "part") \
-        .withColumn("number", F.expr(f"cast((start + at) div {file_bytes} as int)"))
+    records = _with_first(stored).mapInArrow(lambda batches: _copies(batches, date), "page_id long, url string, digest string, record binary")
+    starts = _file_starts(records, file_bytes)
     attempts = f"{folder}/_attempts-{uuid.uuid4().hex[:12]}"
-    files = saved(in_file.repartitionById(total // file_bytes + 1, F.col("number")).sortWithinPartitions("number", *_ORDER)
+    files = saved(records.mapInArrow(lambda batches: _numbered(batches, starts), "page_id long, url string, digest string, record binary, number int")
+                  .select("number", "page_id", F.xxhash64("digest", "url").alias("tie"), "record")
+                  .repartitionById(max(1, len(starts)), F.col("number")).sortWithinPartitions("number", "page_id", "tie")
                   .select("number", "record").mapInArrow(lambda batches: _written(batches, attempts),
                                                          "number int, attempt string, records long, bytes long, sha256 string"))
     named = saved(files.mapInArrow(lambda batches: _named(batches, folder),
@@ -96,12 +93,15 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 def _with_first(stored: DataFrame) -> DataFrame:
     """Add ``first``, the page that each copy refers to, and drop the copies' own records."""
-    copied = stored.where((F.col("payload_bytes") >= LEAST_SHARED) & F.col("page_id").isNotNull()).groupBy("digest") \
-        .agg(F.min("page_id").alias("first"))
-    # A payload may fill a large part of all pages, so its pages are dealt among several tasks.
-    rows = stored.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
-    firsts = copied.select("digest", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
-    joined = rows.join(firsts, ["digest", "salt"], "left")
+    copied = saved(stored.where((F.col("payload_bytes") >= LEAST_SHARED) & F.col("page_id").isNotNull()).groupBy("digest")
+                   .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    if copied.count() <= FEW:
+        joined = stored.join(F.broadcast(copied), "digest", "left")
+    else:
+        # A payload may fill a large part of all pages, so its pages are dealt among several tasks.
+        salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+        joined = saved(stored.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
+                       .join(copied.withColumn("salt", salts), ["digest", "salt"], "left"))
     other = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     return joined.select("page_id", "url", "digest", "payload_bytes", F.when(other, F.col("first")).alias("first"),
                          F.when(~other, F.col("record")).alias("record"))
@@ -138,22 +138,53 @@ def _responses(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Reco
                 ["page_id", "url", "digest", "payload_bytes", "record"])
 
 
-def _placed(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
-    """Write the copies' records, and add where in its partition each record begins."""
+def _copies(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
+    """All records, with those of the copies written."""
+    for batch in batches:
+        copies = batch.filter(pc.is_null(batch.column("record")))
+        written = [_record("revisit", row["page_id"], row["url"], row["digest"], row["payload_bytes"], date,
+                           more=(f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_name(row['first'])}"))
+                   for row in copies.drop_columns(["record"]).to_pylist()]
+        for rows, records in ((batch.filter(pc.is_valid(batch.column("record"))), None), (copies, written)):
+            columns = rows.select(["page_id", "url", "digest", "record"])
+            yield columns if records is None else columns.set_column(3, "record", pa.array(records, pa.binary()))
+
+
+def _key(page: int | None, digest: str) -> tuple[int, str]:
+    """Orders records by page, those without an id first."""
+    return -2**63 if page is None else page, digest
+
+
+def _file_starts(records: DataFrame, file_bytes: int) -> list[tuple[int, str]]:
+    """The key of each file's first record: as many as there are files."""
+    order = ("page_id", "digest")
+    sizes = saved(records.select(*order, F.length("record").cast("long").alias("size")).repartitionByRange(*order)
+                  .sortWithinPartitions(*order).mapInArrow(_summed, "page_id long, digest string, size long, part int, at long"))
+    before, total = {}, 0
+    for part in sizes.groupBy("part").agg(F.sum("size").alias("bytes")).orderBy("part").collect():      # one row a partition
+        before[part.part], total = total, total + part.bytes
+    parts = records.sparkSession.createDataFrame(list(before.items()), "part int, start long")
+    begin = F.col("start") + F.col("at")
+    first = sizes.join(F.broadcast(parts), "part").groupBy(F.call_function("div", begin, F.lit(file_bytes)).alias("file")) \
+        .agg(F.min_by(F.struct(*order), begin).alias("first")).orderBy("file").collect()
+    return sorted({_key(*row["first"]) for row in first})
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the partition's number, and the size of all its records before each."""
     part, at = TaskContext.get().partitionId(), 0
     for batch in batches:
-        records, starts = [], []
-        for row in batch.to_pylist():
-            record = row["record"]
-            if record is None:
-                record = _record("revisit", row["page_id"], row["url"], row["digest"], row["payload_bytes"], date,
-                                 more=(f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_name(row['first'])}"))
-            records.append(record)
-            starts.append(at)
-            at += len(record)
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in _ORDER), pa.array(records, pa.binary()), pa.array([part] * len(starts), pa.int32()),
-             pa.array(starts, pa.int64())], [*_ORDER, "record", "part", "at"]).select(["page_id", "url", "digest", "record", "part", "at"])
+        sums = at + np.cumsum(batch.column("size").to_numpy())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sums), part, np.int32)),
+                                          pa.array(sums - batch.column("size").to_numpy())], [*batch.schema.names, "part", "at"])
+        at = int(sums[-1]) if len(sums) else at
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], starts: list[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
+    """Add the number of each record's file."""
+    for batch in batches:
+        keys = zip(batch.column("page_id").to_pylist(), batch.column("digest").to_pylist(), strict=True)
+        yield batch.append_column("number", pa.array([bisect.bisect_right(starts, _key(*key)) - 1 for key in keys], pa.int32()))
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:

@@ -8,6 +8,7 @@ import pathlib
 
 import pytest
 
+from adtally.llm import web_archive
 from adtally.llm.web_archive import read_archive, write_archive
 
 SHARED = "<p>" + "ka lo mi " * 20 + "</p>"
@@ -31,7 +32,9 @@ def expected(rows):
     return sorted(out, key=str)
 
 
-def test_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("few", [0, 100])
+def test_round_trip(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(web_archive, "FEW", few)
     write_archive(pages(spark, PAGES), f"{tmp_path}/a")
     rows = read_archive(spark, f"{tmp_path}/a").collect()
     assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows), key=str) == expected(PAGES)
