@@ -1,11 +1,10 @@
 """JSON decoding helpers built on Spark's own JSON reader.
 
-Spark's reader accepts single quotes, turns numbers and booleans read into a
-STRING field into their JSON text, renders an object or array read into a STRING
+Spark's reader accepts single quotes, renders an object or array read into a STRING
 field as compact JSON, keeps the last of repeated keys and ignores text after the
 first complete value.  A malformed value sets ``_corrupt_record``; an empty or
-blank input gives a null struct.  The helpers here turn those signals into
-explicit validity tests.
+blank input gives a null struct.  It also renders numbers anew (``1.50`` as ``1.5``), so
+texts are parsed with their numbers in quotes, which keeps every digit.
 """
 
 from __future__ import annotations
@@ -32,29 +31,26 @@ def parsed_ok(struct: Column) -> Column:
     return F.coalesce(struct.isNotNull() & struct[CORRUPT].isNull(), F.lit(False))
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when a text that begins with an object holds nothing after it but white space.
+# Text up to the next number outside of strings, and that number; never a key or a part of a word.
+_BARE_NUMBER = (r"""\G((?:[^"'0-9-]++|-(?![0-9])|"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')*+)"""
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9A-Za-z_.+-]|\s*+:)")
 
-    The reader stops after the first value, so ``{..} {..}`` parses cleanly.  Texts whose braces
-    look as if more followed are parsed once more, as the only element of an array.
-    """
-    doubtful = text.rlike(r"\}\s*[^\s,}\]]|\}\s*,\s*[^\s\"']") \
-        | (F.length(F.replace(text, F.lit("{"))) != F.length(F.replace(text, F.lit("}"))))
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")) == 1
-    return F.coalesce(text.rlike(r"\}\s*$") & F.when(doubtful, F.coalesce(alone, F.lit(False))).otherwise(F.lit(True)),
-                      F.lit(False))
+
+def numbers_as_text(text: Column) -> Column:
+    """The same JSON with each number as a string of the characters that it is written with."""
+    # A number follows one of three signs; most bodies hold texts only and need no rewriting.
+    return F.when(text.rlike(r"[:,\[]\s*-?[0-9]"), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
 
 
-def as_written(text: Column, key: str, value: Column) -> Column:
-    """A number under ``key`` with the digits it has in ``text`` (``1.50``, ``1e2``).
+def is_one_object(text: Column) -> Column:
+    """True when a text is one complete JSON object, but for white space around it (never null).
 
-    Spark re-renders numbers read into a text field; only a value with a fraction or an exponent
-    can differ.  Values given as strings stay as they are.
+    The text is put into an object as one of two members.  Anything after its end, or missing from
+    it, would change the outer object's keys.
     """
-    written = F.regexp_extract_all(text, F.lit(rf"[\"']{key}[\"']\s*:\s*(-?[0-9][0-9.eE+-]*)"), F.lit(1))
-    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(same, F.lit(-1)), value)) \
-        .otherwise(value)
+    mark = F.concat(F.lit("k"), F.xxhash64(text).cast("string"))
+    keys = top_level_keys(F.concat(F.lit('{"v":'), text, F.lit(',"'), mark, F.lit('":0}')))
+    return F.coalesce(text.rlike(r"^\s*\{") & (keys == F.array(F.lit("v"), mark)), F.lit(False))
 
 
 def top_level_keys(text: Column) -> Column:
@@ -77,5 +73,10 @@ def barrier(df, struct: Column, name: str, *keep: str):
 
 
 def is_nested(value: Column) -> Column:
-    """True when a VARIANT holds an object or an array.  Only text that looks like one is examined."""
-    return F.coalesce(value.cast("string").rlike(r"^[\[{]") & F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    """True when a VARIANT holds an object or an array."""
+    return F.coalesce(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+
+
+def looks_nested(value: Column) -> Column:
+    """True when a text could be an object or an array read into a STRING field (never null)."""
+    return F.coalesce(value.rlike(r"^[\[{]"), F.lit(False))

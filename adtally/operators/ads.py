@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from adtally.functions.amounts import SUM_TYPE, parse_amount, zero_amount
 from adtally.functions.envelope import body_text, epoch_millis_ts, header
 from adtally.functions.javafmt import report_line
-from adtally.functions.json_text import CORRUPT, as_written, barrier, parse
+from adtally.functions.json_text import CORRUPT, barrier, numbers_as_text, parse
 from adtally.schemas import COUNTERS, EVENT_TYPES, MONEY, ROUTES
 
 # One parse serves every field: `params` as a struct (the normal shape) plus the
@@ -40,7 +40,8 @@ _PAYLOAD = "ccrid STRING, campaign_id STRING, uuid STRING, price STRING, payout
 _BODY = f"params STRUCT<{_PAYLOAD.replace(' STRING', ': STRING')}>, " \
         "ccrid STRING, campaign_id STRING, uuid STRING"
 # Fallback for bodies the first parse flags: with `params` read as text nothing can
-# mismatch, so a clean parse here means valid JSON whose `params` is not an object.
+# mismatch, so a clean parse here means valid JSON with a `params` that is not an object.  If the
+# key is repeated, the last one counts and may be an object after all.
 _BODY_FLAT = "params STRING, ccrid STRING, campaign_id STRING, uuid STRING"
 
 
@@ -64,19 +65,21 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
     """
     keep = keep or ("delivery_id", "arrival_ts")
     staged = envelopes.select(*keep, header("headers", "type").alias("type"),
-                              body_text("body").alias("_text"))
+                              numbers_as_text(body_text("body")).alias("_text"))
     parsed = barrier(staged, F.struct(F.col("_text").alias("text"),
                                       parse(F.col("_text"), _BODY).alias("j")),
                      "_p", *keep, "type")
-    j = F.col("_p.j")
-    text = F.col("_p.text")
-    flagged = F.coalesce(j[CORRUPT].isNotNull(), F.lit(False))
-    fallback = F.when(flagged, parse(text, _BODY_FLAT))
+    text, flagged = F.col("_p.text"), F.coalesce(F.col("_p.j")[CORRUPT].isNotNull(), F.lit(False))
+    read = barrier(parsed, F.struct(F.col("_p.j").alias("j"), flagged.alias("flagged"),
+                                    F.when(flagged, parse(text, _BODY_FLAT)).alias("flat"),
+                                    F.when(flagged, parse(text, "params VARIANT")["params"]).alias("last")), "_r", *keep, "type")
+    j, flagged, fallback, last = (F.col(f"_r.{name}") for name in ("j", "flagged", "flat", "last"))
 
     json_ok = F.coalesce(j.isNotNull() & (~flagged | (fallback.isNotNull()
                                                       & fallback[CORRUPT].isNull())),
                          F.lit(False))
-    params_obj = F.coalesce(~flagged & j["params"].isNotNull(), F.lit(False))
+    last_obj = F.coalesce(F.schema_of_variant(last).startswith("OBJECT"), F.lit(False))
+    params_obj = F.when(flagged, last_obj).otherwise(j["params"].isNotNull())
     t = F.col("type")
     flat_types = [name for name, r in ROUTES.items() if r["payload"] is None]
     is_flat = t.isin(*flat_types)
@@ -84,14 +87,17 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
     def top(field: str) -> Column:
         return F.when(flagged, fallback[field]).otherwise(j[field])
 
+    def wrapped(field: str) -> Column:
+        return F.when(flagged, F.try_variant_get(last, F.lit(f"$.{field}"), "string")).otherwise(j["params"][field])
+
     def routed(field: str) -> Column:
-        return F.when(is_flat, top(field)).otherwise(j["params"][field])
+        return F.when(is_flat, top(field)).otherwise(wrapped(field))
 
     raw_amount = F.lit(None).cast("string")
     money_types = []
     for name, r in ROUTES.items():
         if r["money"] is not None:
-            raw_amount = F.when(t == name, j["params"][r["money"][1]]).otherwise(raw_amount)
+            raw_amount = F.when(t == name, wrapped(r["money"][1])).otherwise(raw_amount)
             money_types.append(name)
     amount = parse_amount(raw_amount)
     reason = (F.when(~F.coalesce(t.isin(*EVENT_TYPES), F.lit(False)), "bad_type")
@@ -100,19 +106,17 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
               .when(t.isin(*money_types) & amount.isNull(), "bad_amount"))
     # Reason and fields are computed in one projection, where common parts (the
     # amount parse, the fallback) are evaluated once per row.
-    fields = parsed.select(*keep, "type", reason.alias("_reason"),
-                           *[routed(c).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
-                           F.coalesce(amount, zero_amount()).alias("_amount"), text.alias("_text"))
+    fields = read.select(*keep, "type", reason.alias("_reason"),
+                         *[routed(c).alias(f"_{c}") for c in ("ccrid", "campaign_id", "uuid")],
+                         F.coalesce(amount, zero_amount()).alias("_amount"))
     ok = F.col("_reason").isNull()
     decoded = F.struct(
         F.col("_reason").alias("reject_reason"),
-        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid", "amount")],
-        F.col("_text").alias("text"))
+        *[F.when(ok, F.col(f"_{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid", "amount")])
     # Second barrier: later filters on reject_reason read the computed column
     # instead of re-evaluating the validation expressions.
-    out = barrier(fields, decoded, "_d", *keep, "type")
-    ids = [as_written(F.col("_d.text"), c, F.col(f"_d.{c}")).alias(c) for c in ("ccrid", "campaign_id", "uuid")]
-    return out.select(*keep, "type", *ids, "_d.amount", "_d.reject_reason")
+    return barrier(fields, decoded, "_d", *keep, "type") \
+        .select(*keep, "type", "_d.ccrid", "_d.campaign_id", "_d.uuid", "_d.amount", "_d.reject_reason")
 
 
 def ad_events(envelopes: DataFrame) -> DataFrame:

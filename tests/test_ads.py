@@ -180,3 +180,20 @@ def test_extreme_event_times_are_no_event_times(spark, millis):
     fields = ads.envelope_fields(envelopes_df(spark, [row]))
     assert fields.first().event_ts is None
     assert monitor.late_envelopes(fields, 3600).count() == 0
+
+
+@pytest.mark.parametrize("kind,body,expected", [
+    ("BID", '{"ccrid":"1.5","params":{"ccrid":1.50}}', ("1.5", None)),
+    ("BID", '{"ccrid":-0}', ("-0", None)),
+    ("BID", '{"ccrid":1e2} {"ccrid":3}', ("1e2", None)),
+    ("CLICK", '{"params":"x","params":{"ccrid":"a"}}', ("a", None)),
+    ("CLICK", '{"params":{"ccrid":"a"},"params":"x"}', (None, "missing_params")),
+    ("CLICK", '{"params":"{\\"ccrid\\":1}"}', (None, "missing_params")),
+    ("WIN", '{"params":[],"params":{"ccrid":2.0,"price":0.10}}', ("2.0", None)),
+])
+def test_ids_keep_what_was_written(spark, kind, body, expected):
+    import datetime as dt
+    from adtally.operators.ads import ad_events
+    arrival = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    row = ad_events(envelopes_df(spark, [(1, arrival, {"type": kind}, bytearray(body.encode()))])).first()
+    assert (row.ccrid, row.reject_reason) == expected

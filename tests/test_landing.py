@@ -225,3 +225,42 @@ def test_landing_oracles(spark, sf001, name):
     got = fn(spark, sf001)
     exp = _duck(sf001).execute(sql).fetchall()
     assert _norm(got.collect()) == _norm(exp)
+
+
+@pytest.mark.parametrize("line,field,expected", [
+    ('{"age":41.0}', "age", "41.0"),
+    ('{"age":1E400}', "age", "1E400"),
+    ('{"age":-0}', "age", "-0"),
+    ('{"messages":[1.50,2.0]}', "messages", ["1.50", "2.0"]),
+    ('{"age":"1.5","x":{"age":1.50}}', "age", "1.5"),
+    ("{'age':1.50,'name':'it is 7.0'}", "name", "it is 7.0"),
+    ('{"name":"a \\"1.50\\" b","age":2}', "name", 'a "1.50" b'),
+    ('{"name":"[1] {2}"}', "name", "[1] {2}"),
+    ('{"messages":["[1]","{"]}', "messages", ["[1]", "{"]),
+    ('{"a":1},"{}', "reject_reason", "bad_json"),
+    ('{"a":"{"}]}', "reject_reason", "bad_json"),
+    ('{"a":1}}', "reject_reason", "bad_json"),
+    ('{1:2}', "reject_reason", "bad_json"),
+    ('{"a":01}', "reject_reason", "bad_json"),
+    ('{"a":1} {"b":2}', "reject_reason", "bad_json"),
+    ('{"messages":[[1]]}', "reject_reason", "bad_json"),
+    ('{"age":{"b":1}}', "reject_reason", "bad_json"),
+    (' {"age":"' + "1.50 " * 40000 + '","name":2.50} ', "name", "2.50"),
+])
+def test_records_keep_what_was_written(spark, line, field, expected):
+    from adtally.operators.records import json_defaults
+    assert json_defaults(lines_df(spark, [line])).first()[field] == expected
+
+
+@pytest.mark.parametrize("line,expected", [
+    ('{"body":{"bytes":{"campaign_id":"1.5"}},"x":{"campaign_id":1.50}}', ("1.5", None)),
+    ('{"body":{"bytes":{"campaign_id":1.50}}}', ("1.50", None)),
+    ('{"body":"x","body":{"bytes":{"campaign_id":7.0}}}', ("7.0", None)),
+    ('{"body":"x","body":{"bytes":{}}}', ("", None)),
+    ('{"body":"x","body":{"bytes":{"campaign_id":null}}}', (None, None)),
+    ('{"body":{"bytes":{}}},"{}', (None, "bad_json")),
+])
+def test_nested_ids_keep_what_was_written(spark, line, expected):
+    from adtally.operators.nested import nested_campaign_ids
+    row = nested_campaign_ids(lines_df(spark, [line])).first()
+    assert (row.campaign_id, row.reject_reason) == expected
