@@ -2,7 +2,8 @@
 
 The graph starts from exact neighbours within random leaves of bounded size.  NN-descent then
 joins every point with its neighbours and reverse neighbours, compares the neighbours with
-each other, and keeps each one's best finds: near points tend to share neighbours.  A query
+each other, and keeps each one's best finds: near points tend to share neighbours.  Two neighbours
+that a point already had in the round before are not compared again.  A query
 walks the finished graph from its own point, always through its nearest unvisited ones.
 
 Equal vectors are one point of the graph, so a vector with very many copies costs no more than
@@ -21,10 +22,10 @@ from adtally.llm.components import saved
 
 #: Neighbours that a point keeps, and reverse neighbours that join in at most.
 NEIGHBOURS = 24
-#: Random divisions into leaves, and points of a leaf.
-DIVISIONS, LEAF = 4, 1500
-#: The descent ends after a round that changes at most this share of the points' neighbour lists.
-SETTLED = 0.1
+#: Points of a leaf, and random divisions into leaves for each doubling of their number.
+LEAF, DIVISIONS = 1500, 2
+#: The descent ends after a round that replaces at most this share of all neighbours.
+SETTLED = 0.03
 #: Best finds that one comparison passes on to a point.
 FINDS = 5
 #: Points that one step of a search visits, and nearest points that it remembers.  It ends when
@@ -74,25 +75,26 @@ def neighbour_graph(points: DataFrame, dims: int, seed: int = 3) -> DataFrame:
     """Neighbourhoods of ``points (id, unit)``: ``id, ids, units``, the latter back to back."""
     count = points.count()
     bits = int(np.ceil(np.log2(max(1.0, count / LEAF))))
-    planes = np.random.default_rng(seed).normal(size=(DIVISIONS, dims, bits)).astype(np.float32)
+    planes = np.random.default_rng(seed).normal(size=(DIVISIONS * max(2, bits), dims, bits)).astype(np.float32)
     leaves = points.mapInArrow(lambda batches: _leaves(batches, planes), "leaf long, id long, unit binary")
     # Similar vectors may fill one leaf; it is then cut at random.
     parts = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
     graph = _nearest(leaves.join(parts, "leaf").groupBy("leaf", F.pmod(F.xxhash64("id", "leaf"), F.col("parts")))
                      .applyInArrow(lambda table: _within(table, dims), f"id long, near {NEAR}"), NEIGHBOURS)
     tasks = max(1, -(-count // TOGETHER))
-    graph, changed = saved(graph), count
-    while changed > SETTLED * count:
+    graph = saved(graph.withColumn("old", F.array().cast("array<long>")))
+    while True:
         worst = F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["sim"]).otherwise(-2.0).cast("float")
         known = points.join(graph.select("id", worst.alias("worst")), "id", "left")
         finds = _neighbourhoods(graph, known).groupBy(F.pmod("at", F.lit(tasks))) \
             .applyInArrow(lambda table: _descend(table, dims), f"id long, near {NEAR}")
-        old = F.xxhash64("near.id")
-        graph = saved(graph.withColumn("old", old).union(finds.withColumn("old", F.lit(None).cast("long"))).groupBy("id")
-                      .agg(F.flatten(F.collect_list("near")).alias("near"), F.first("old", True).alias("before"))
-                      .select("id", _best(NEIGHBOURS).alias("near"), "before"))
-        changed = graph.where(~old.eqNullSafe(F.col("before"))).count()
-        graph = graph.drop("before")
+        graph = saved(graph.select("id", "near", F.col("near.id").alias("old"))
+                      .union(finds.withColumn("old", F.lit(None).cast("array<long>"))).groupBy("id")
+                      .agg(F.flatten(F.collect_list("near")).alias("near"), F.first("old", True).alias("old"))
+                      .select("id", _best(NEIGHBOURS).alias("near"), F.coalesce("old", F.array()).alias("old")))
+        new, all_of_them = graph.agg(F.sum(F.size(F.array_except("near.id", "old"))), F.sum(F.size("near"))).first()
+        if (new or 0) <= SETTLED * (all_of_them or 0):
+            break
     return _neighbourhoods(graph, points).groupBy(F.pmod("at", F.lit(tasks))) \
         .applyInArrow(_pack, "id long, ids array<long>, units binary")
 
@@ -130,12 +132,13 @@ def _nearest(lists: DataFrame, most: int) -> DataFrame:
 
 
 def _neighbourhoods(graph: DataFrame, known: DataFrame) -> DataFrame:
-    """A row ``at, id, ...`` for each neighbour ``id`` of each point ``at``, either way."""
-    ahead = graph.select(F.col("id").alias("at"), F.explode("near.id").alias("id"))
+    """A row ``at, id, new, ...`` for each neighbour ``id`` of each point ``at``, either way."""
+    ahead = graph.select(F.col("id").alias("at"), F.explode("near.id").alias("id"), "old") \
+        .select("at", "id", (~F.array_contains("old", F.col("id"))).alias("new"))
     few = Window.partitionBy("at").orderBy(F.xxhash64("id", "at"))
-    behind = ahead.select(F.col("id").alias("at"), F.col("at").alias("id")) \
-        .withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= NEIGHBOURS).select("at", "id")
-    return ahead.union(behind).distinct().join(known, "id")
+    behind = ahead.select(F.col("id").alias("at"), F.col("at").alias("id"), "new") \
+        .withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= NEIGHBOURS).drop("nth")
+    return ahead.union(behind).groupBy("at", "id").agg(F.min("new").alias("new")).join(known, "id")
 
 
 def _units(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[pa.RecordBatch]:
@@ -195,13 +198,15 @@ def _groups(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 def _descend(table: pa.Table, dims: int) -> pa.Table:
-    """Compare the neighbours of each point with each other; better ones than they had."""
+    """Compare the neighbours of each point, unless both are old; better ones than they had."""
     table, cuts = _groups(table)
     ids, units, worst = table["id"].to_numpy(), _matrix(table["unit"], dims), table["worst"].to_numpy()
+    old = ~table["new"].to_numpy()
     found: list[list[np.ndarray]] = [[], [], []]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        if b - a > 1:
+        if b - a > 1 and not old[a:b].all():
             sims = units[a:b] @ units[a:b].T
+            sims[np.outer(old[a:b], old[a:b])] = -2
             np.fill_diagonal(sims, -2)
             top = _top(sims, min(FINDS, b - a - 1))
             best = np.take_along_axis(sims, top, 1)
