@@ -20,8 +20,8 @@ from adtally.plans import landing
 from adtally.session import work_dir
 from adtally.sources.landing import envelope_stream, line_table_stream
 from adtally.sources.tables import table_files
-from adtally.streaming import (ad_stream, dedup, event_time, file_streams, ingest,
-                               running_totals)
+from adtally.streaming import (ad_stream, dedup, event_time, file_streams, ingest, live_attribution,
+                               live_sessions, running_totals)
 from adtally.streaming.counts import run_arrival_counts
 
 #: The start of the stream that leaves earlier files alone.
@@ -203,3 +203,19 @@ FROM ({landing.JSON_DEFAULTS_SQL}) d
 JOIN record_lines r USING (file_name, line_no)
 WHERE d.reject_reason IS NULL
 """
+
+
+def live_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions followed in a stream: those that are over, and those open when the input ends."""
+    run = work_dir(spark, "live_user_sessions")
+    live_sessions.start_live_sessions(_envelopes(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+                                      available_now=True).awaitTermination()
+    return live_sessions.session_results(spark, f"{run}/out", f"{run}/checkpoint")
+
+
+def live_conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited to clicks in a stream, whichever of them lands first."""
+    run = work_dir(spark, "live_conversion_attribution")
+    live_attribution.start_live_attribution(_envelopes(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+                                            available_now=True).awaitTermination()
+    return live_attribution.credited(spark, f"{run}/out")
