@@ -20,7 +20,7 @@ import argparse
 
 from adtally.session import build_session
 from adtally.sources.landing import envelope_stream, text_file_stream
-from adtally.streaming import ad_stream, dedup, file_streams, ingest
+from adtally.streaming import ad_stream, dedup, file_streams, ingest, live_attribution, live_sessions
 from adtally.streaming.totals_stream import start_totals_stream
 
 TOTALS = ("ccrid STRING, day DATE, click BIGINT, impression BIGINT, win BIGINT, bid BIGINT, conversion BIGINT, "
@@ -30,7 +30,7 @@ TOTALS = ("ccrid STRING, day DATE, click BIGINT, impression BIGINT, win BIGINT,
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["ad-metrics", "json-counts", "word-counts", "ad-dedup",
-                                        "ingest-events", "totals"])
+                                        "ingest-events", "totals", "sessions", "attribution"])
     parser.add_argument("--input", required=True, help="landing folder")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
@@ -66,6 +66,10 @@ def main(argv: list[str] | None = None) -> None:
             envelope_stream(spark, args.input, args.glob, args.max_files, args.since), f"{args.output}/events",
             f"{args.output}/quarantine", args.checkpoint, available_now=args.available_now,
             interval_seconds=args.interval or 5)
+    elif args.job in ("sessions", "attribution"):
+        start = live_sessions.start_live_sessions if args.job == "sessions" else live_attribution.start_live_attribution
+        query = start(envelope_stream(spark, args.input, args.glob, args.max_files, args.since), args.output, args.checkpoint,
+                      available_now=args.available_now, interval_seconds=args.interval or 5)
     elif args.job == "totals":
         stored = spark.read.parquet(args.stored) if args.stored else spark.createDataFrame([], TOTALS)
         query = start_totals_stream(

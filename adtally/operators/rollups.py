@@ -64,6 +64,29 @@ def campaign_daily_spend(decoded: DataFrame) -> DataFrame:
                       (F.col("revenue") - F.col("cost")).cast("double").alias("margin"))
 
 
+def spend_rollup(decoded: DataFrame) -> DataFrame:
+    """Spend at five levels from one scan: total, host, campaign, creative and day.
+
+    ``decoded`` keeps ``arrival_ts`` and ``host``.  Envelopes are summed up once by all columns, and
+    the levels add up these sums.  ``level`` tells a missing value from a column that the level leaves out.
+    """
+    t = F.col("type")
+    columns = ["host", "campaign_id", "ccrid", "day"]
+    fine = accepted(decoded).groupBy(*columns[:3], utc_day("arrival_ts").alias("day")).agg(
+        F.count_if(t == "WIN").alias("win"), F.count_if(t == "CONVERSION").alias("conversion"),
+        F.sum(F.when(t == "WIN", F.col("amount")).otherwise(0)).cast(SUM_TYPE).alias("cost"),
+        F.sum(F.when(t == "CONVERSION", F.col("amount")).otherwise(0)).cast(SUM_TYPE).alias("revenue"))
+    levels = {"total": [], "host": columns[:1], "campaign": columns[1:2], "creative": columns[1:3], "day": columns[1:]}
+    # In a row's grouping id, the bit of each column that its level leaves out is set.
+    left_out = {sum(1 << (3 - k) for k, name in enumerate(columns) if name not in kept): level for level, kept in levels.items()}
+    level = F.element_at(F.create_map(*(F.lit(part) for pair in left_out.items() for part in pair)), F.col("id").cast("int"))
+    sums = fine.groupingSets([[F.col(name) for name in kept] for kept in levels.values()], *columns).agg(
+        F.grouping_id().alias("id"), *(F.sum(name).alias(name) for name in ("win", "conversion")),
+        *(F.sum(name).cast(SUM_TYPE).alias(name) for name in ("cost", "revenue"))).where("win is not null")
+    return sums.select(level.alias("level"), *columns, "win", "conversion", F.col("cost").cast("double").alias("cost"),
+                       F.col("revenue").cast("double").alias("revenue"), (F.col("revenue") - F.col("cost")).cast("double").alias("margin"))
+
+
 def creative_rates(metrics: DataFrame) -> DataFrame:
     """Click-through, win and conversion rates and margin from per-creative totals."""
     def ratio(num: str, den: str):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.buckets import utc_day
 from adtally.functions.envelope import epoch_millis_ts, header
-from adtally.operators import ads, anomalies, attribution, audience, monitor, redelivery, rollups, totals
+from adtally.operators import ads, anomalies, attribution, audience, monitor, overlap, redelivery, rollups, totals
 from adtally.session import work_dir
 from adtally.sinks import totals_store
 from adtally.sources.landing import envelope_stream
@@ -269,6 +269,23 @@ def campaign_frequency(spark, data_dir):
     return audience.campaign_frequency(_fingerprinted(spark, data_dir))
 
 
+def campaign_overlap(spark, data_dir):
+    """Approximately how many users each two campaigns share, from stored daily sketches."""
+    folder = f"{work_dir(spark, 'campaign_overlap')}/audiences"
+    overlap.daily_audiences(_decoded(spark, data_dir, "arrival_ts")).write.parquet(folder)
+    return overlap.campaign_overlap(spark.read.parquet(folder))
+
+
+def spend_rollup(spark, data_dir):
+    """Spend in total, per collector host, campaign, creative and day."""
+    return rollups.spend_rollup(_decoded(spark, data_dir, "arrival_ts", "host"))
+
+
+def user_retention(spark, data_dir):
+    """How many users first seen on a day are seen again later."""
+    return audience.user_retention(_decoded(spark, data_dir, "arrival_ts"))
+
+
 def conversion_attribution(spark, data_dir):
     """Each conversion with the user's latest click on the same creative within seven days."""
     return attribution.conversion_attribution(_fingerprinted(spark, data_dir, "delivery_id", "event_ts"), 7)
