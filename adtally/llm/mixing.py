@@ -60,11 +60,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document's row as often as it is drawn, in its own columns.
 
-    Documents are drawn whole.  Rows that share a ``doc_id`` are drawn alike.
+    Rows come shard by shard, and in a shard by their drawn places, so that written in this order they are
+    shuffled.  Documents are drawn whole; those without words are left out.  Rows that share a ``doc_id``, or have none, are
+    drawn alike.
     """
-    copies = mix_sources(docs, whole=True, **settings).where(F.size("draws") > 0) \
-        .groupBy("doc_id").agg(F.max_by(F.transform("draws", lambda d: d["shard"]), F.size("draws")).alias("_shards"))
-    return docs.join(copies, "doc_id").withColumn("_shard", F.explode("_shards")).select(*docs.columns)
+    draws = mix_sources(docs, whole=True, **settings).where(F.size("draws") > 0) \
+        .groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max_by(F.transform("draws", lambda d: F.struct(d["shard"], d["place"])), F.size("draws")).alias("draws"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    return rows.join(draws, F.col("id").eqNullSafe(F.col("drawn_id"))).select("id", "row", F.inline("draws").alias("shard", "place")) \
+        .repartitionByRange("shard", "place", "id").sortWithinPartitions("shard", "place", "id").select("row.*")
 
 
 def _targets(items: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:

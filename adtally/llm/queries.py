@@ -24,10 +24,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weight takes."""
+    """How many words of each document a mix of the sources by weight takes, and to which shards and places they go."""
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
     return mixing.mix_sources(read_table(spark, data_dir, "documents")) \
-        .select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+        .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
