@@ -22,8 +22,8 @@ LENGTH = 64
 STATE = 8
 SIDE_BY_SIDE = 8192
 #: Documents of each language to learn from at most, and of all together, picked by a hash of their
-#: id; of each, a random excerpt of so many characters.
-SAMPLE, IN_ALL, EXCERPT = 400, 50_000, 2000
+#: id; and windows drawn from the whole text of each.
+SAMPLE, IN_ALL, DRAWN = 400, 50_000, 32
 #: Training: windows of a step, steps, and the highest learning rate.
 BATCH, STEPS, RATE = 256, 400, 0.03
 
@@ -53,15 +53,14 @@ def fit_languages(docs: DataFrame, learn_from: Column, sample: int = SAMPLE, see
         .select(F.col("doc_id").cast("long").alias("doc_id"), "lang").distinct() \
         .withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= sample) \
         .orderBy("nth", "lang").limit(IN_ALL).select("doc_id", "lang")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1) + 1
     # The picked ids are at most IN_ALL rows, so the texts need not be shuffled to meet them.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]) \
-        .select("lang", F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("text"), "doc_id") \
-        .orderBy("doc_id", "text").toPandas()
+        .mapInArrow(_some_windows, "lang string, doc_id long, windows binary").orderBy("doc_id", "windows").toPandas()
     if rows.empty:
         return None
     languages = sorted(rows["lang"].unique())
-    windows, owner = _windows(*text_bytes(pa.array(rows["text"])))
+    windows = np.frombuffer(b"".join(rows["windows"]), np.uint8).reshape(-1, LENGTH)
+    owner = np.repeat(np.arange(len(rows)), rows["windows"].map(len) // LENGTH)
     label = np.searchsorted(np.array(languages, object), rows["lang"].to_numpy(object))[owner]
     return _train(languages, windows, label, np.random.default_rng(seed))
 
@@ -104,6 +103,20 @@ def _windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, LENGTH), owner
 
 
+def _some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most ``DRAWN`` windows of each text, back to back, drawn from all of them by its id."""
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            windows, owner = _windows(*text_bytes(piece.column("text")))
+            first = np.searchsorted(owner, np.arange(piece.num_rows + 1))
+            drawn = []
+            for doc, a, b in zip(piece.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True):
+                random = np.random.default_rng([0 if doc is None else abs(doc), b - a])
+                drawn.append(windows[a + np.sort(random.permutation(b - a)[:DRAWN])].tobytes())
+            yield pa.RecordBatch.from_arrays([piece.column("lang").cast(pa.string()), piece.column("doc_id"), pa.array(drawn, pa.binary())],
+                                             ["lang", "doc_id", "windows"])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     """In place."""
     x *= 0.5
