@@ -18,8 +18,11 @@ from adtally.llm.components import saved
 #: A group is large if it fills more than one part in so many of a shard, in any dimension.
 #: There are at most 3 * shards * LARGE such groups, whatever the input.
 LARGE = 32
-#: The part of a shard that copies of one text may fill before they are split.
+#: The part of a shard that copies of one text may fill before they are split.  Larger groups would
+#: leave the shards uneven.
 SPLIT = 4
+#: A word: a run of non-space characters, or one character of a script that is written without spaces.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
 #: Groups that are packed together in one task.
 BLOCK = 20000
 #: Rows whose places in a shard are counted together.
@@ -41,7 +44,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     items = saved(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_id"),
-        (F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long").alias("words")))
+        (F.regexp_count(text, F.lit(WORD)) + 1).cast("long").alias("words")))
     groups = saved(items.groupBy("text_id").agg(
         F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("rows")))
     whole = groups.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SIZES), F.count("*").alias("groups")).first()
@@ -88,14 +91,15 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
 def sharded_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """The documents' own columns with ``shard`` and ``slot``, which replace any of these names.
 
-    Rows that share a ``doc_id`` take its places in order of their text.
+    Rows that share a ``doc_id`` take its places in order of their text; rows without one are left out.
     """
     places = assign_shards(docs, shards).groupBy("doc_id") \
-        .agg(F.array_sort(F.collect_list(F.struct("text_id", "shard", "slot"))).alias("_places"))
+        .agg(F.array_sort(F.collect_list(F.struct("text_id", "shard", "slot"))).alias("places"))
     text_id = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(text_id))) \
-        .join(places, "doc_id").withColumn("_place", F.get("_places", F.col("_nth") - 1)) \
-        .select(*(c for c in docs.columns if c not in ("shard", "slot")), "_place.shard", "_place.slot")
+    own = F.struct(*(F.col(c) for c in docs.columns if c not in ("shard", "slot")))
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), text_id.alias("text_id"), own.alias("row"))
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("text_id"))) \
+        .join(places, "doc_id").withColumn("place", F.get("places", F.col("nth") - 1)).select("row.*", "place.shard", "place.slot")
 
 
 def _runs(rows: int) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 from made_up import ODD_TEXTS, documents, prose
+from pyspark.sql import functions as F
 
 from adtally.llm.mixing import mix_sources, mixed_documents
 from adtally.llm.sharding import assign_shards, sharded_documents
@@ -75,3 +76,14 @@ def test_sharded_documents_with_repeated_rows(spark):
     assert placed.columns == [c for c in docs.columns if c != "shard"] + ["shard", "slot"]
     assert len({(r.shard, r.slot) for r in placed.collect()}) == 6
     assert sharded_documents(docs.limit(0)).count() == 0
+
+
+def test_clashing_names_missing_ids_and_the_mix_in_order(spark):
+    texts = [prose("north", 20, k) for k in range(60)]
+    docs = documents(spark, texts).selectExpr("*", "'a' as _shards", "'b' as _places", "'c' as _shard", "'d' as _nth", "'e' as id", "'f' as draws")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and {r.text for r in mixed.collect()} <= set(texts)
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") > 5, F.col("doc_id")))
+    assert mixed_documents(unnamed).where("doc_id is null").count() > 0
+    placed = sharded_documents(docs)
+    assert set(placed.columns) == {*docs.columns, "slot"} and placed.count() == 60
