@@ -70,10 +70,10 @@ def decode_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
                                       parse(F.col("_text"), _BODY).alias("j")),
                      "_p", *keep, "type")
     text, flagged = F.col("_p.text"), F.coalesce(F.col("_p.j")[CORRUPT].isNotNull(), F.lit(False))
-    read = barrier(parsed, F.struct(F.col("_p.j").alias("j"), flagged.alias("flagged"),
-                                    F.when(flagged, parse(text, _BODY_FLAT)).alias("flat"),
-                                    F.when(flagged, parse(text, "params VARIANT")["params"]).alias("last")), "_r", *keep, "type")
-    j, flagged, fallback, last = (F.col(f"_r.{name}") for name in ("j", "flagged", "flat", "last"))
+    read = parsed.select(*keep, "type", F.col("_p.j").alias("_j"), flagged.alias("_flagged"),
+                         F.when(flagged, parse(text, _BODY_FLAT)).alias("_flat"),
+                         F.when(flagged, parse(text, "params VARIANT")["params"]).alias("_last"))
+    j, flagged, fallback, last = (F.col(name) for name in ("_j", "_flagged", "_flat", "_last"))
 
     json_ok = F.coalesce(j.isNotNull() & (~flagged | (fallback.isNotNull()
                                                       & fallback[CORRUPT].isNull())),
