@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.buckets import utc_day
 from adtally.functions.envelope import epoch_millis_ts, header
-from adtally.operators import ads, anomalies, attribution, audience, monitor, overlap, redelivery, rollups, totals
+from adtally.operators import (ads, anomalies, attribution, audience, creative_sets, intervals, journeys, monitor, overlap, redelivery,
+                               rollups, totals)
 from adtally.session import work_dir
 from adtally.sinks import totals_store
 from adtally.sources.landing import envelope_stream
@@ -291,6 +292,21 @@ def conversion_attribution(spark, data_dir):
     return attribution.conversion_attribution(_fingerprinted(spark, data_dir, "delivery_id", "event_ts"), 7)
 
 
+def journey_credit(spark, data_dir):
+    """Conversions shared out among all campaigns that users met before them."""
+    return journeys.journey_credit(_fingerprinted(spark, data_dir, "delivery_id", "event_ts"))
+
+
+def frequent_creative_sets(spark, data_dir):
+    """Sets of creatives that at least 2 % of all users have seen completely."""
+    return creative_sets.frequent_creative_sets(_decoded(spark, data_dir, "arrival_ts"), 0.02)
+
+
+def creative_rate_intervals(spark, data_dir):
+    """95 % intervals of each creative's click-through, win and conversion rates."""
+    return intervals.rate_intervals(ad_metrics(spark, data_dir))
+
+
 def creative_daily_totals_compacted(spark, data_dir):
     """Stored daily totals after adding the totals stream's pending batches, each once."""
     return totals.add_batches(*(read_table(spark, data_dir, name) for name in (

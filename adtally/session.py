@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on.  UTC makes every day, hour and
 # interval bucket a UTC bucket; AQE re-plans joins and coalesces small shuffles at
@@ -81,3 +81,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, stored under the checkpoint root and read back.
+
+    Iterative jobs store each step, so a lost executor costs the current step and plans stay short.
+    """
+    folder = f"{work_dir(rows.sparkSession, name)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
