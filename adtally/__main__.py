@@ -5,6 +5,7 @@
     python -m adtally word-counts   --input IN --output OUT --checkpoint CK [--interval 1]
     python -m adtally ad-dedup      --input IN --output OUT --checkpoint CK [--interval 5]
     python -m adtally ingest-events --input IN --output OUT --checkpoint CK
+    python -m adtally ingest-records --input IN --output OUT --checkpoint CK [--strict]
     python -m adtally totals        --input IN --output OUT --checkpoint CK [--stored TABLE]
 
 On a cluster, submit this file with the package on the Python path, e.g.
@@ -19,6 +20,7 @@ from __future__ import annotations
 import argparse
 
 from adtally.session import build_session
+from adtally.sinks.batch_output import first_start
 from adtally.sources.landing import envelope_stream, text_file_stream
 from adtally.streaming import ad_stream, dedup, file_streams, ingest, live_attribution, live_sessions
 from adtally.streaming.totals_stream import start_totals_stream
@@ -30,7 +32,7 @@ TOTALS = ("ccrid STRING, day DATE, click BIGINT, impression BIGINT, win BIGINT,
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["ad-metrics", "json-counts", "word-counts", "ad-dedup",
-                                        "ingest-events", "totals", "sessions", "attribution"])
+                                        "ingest-events", "ingest-records", "totals", "sessions", "attribution"])
     parser.add_argument("--input", required=True, help="landing folder")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
@@ -38,10 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--glob", default=None, help="only files matching this pattern")
     parser.add_argument("--field", default="error", help="record field to count")
     parser.add_argument("--strict", action="store_true",
-                        help="fail on the first reject (ad-metrics and json-counts)")
+                        help="fail on the first reject (ad-metrics, json-counts and ingest-records)")
     parser.add_argument("--since", default=None,
                         help="skip files that landed before this UTC time, as 2024-01-16 00:00:00; "
-                             "keep it when restarting")
+                             "restarts from the same checkpoint keep the first run's time")
     parser.add_argument("--max-files", type=int, default=1000,
                         help="most files of one micro-batch, so that a backlog is worked off in steps")
     parser.add_argument("--stored", default=None, help="totals: existing daily totals to start from")
@@ -51,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, app_name=f"adtally-{args.job}")
+    args.since = first_start(spark, args.checkpoint, args.since)
     if args.job == "ad-metrics":
         query = ad_stream.start_ad_metrics_stream(
             spark, args.input, args.output, args.checkpoint, args.interval or 5, glob=args.glob,
@@ -82,6 +85,10 @@ def main(argv: list[str] | None = None) -> None:
             query = file_streams.start_json_field_count_stream(
                 lines, args.output, args.checkpoint, args.interval or 1, args.field,
                 available_now=args.available_now, strict=args.strict)
+        elif args.job == "ingest-records":
+            query = ingest.start_record_ingest(
+                lines, f"{args.output}/records", f"{args.output}/quarantine", args.checkpoint,
+                available_now=args.available_now, interval_seconds=args.interval or 1, strict=args.strict)
         else:
             query = file_streams.start_word_count_stream(
                 lines, args.output, args.checkpoint, args.interval or 1,

@@ -72,3 +72,14 @@ def preview(df: DataFrame, rows: int = 10, printer: Callable[[str], None] = prin
         printer(banner)
     for row in df.select(column).limit(rows).collect():
         printer(str(row[0]))
+
+
+def first_start(spark: SparkSession, checkpoint_dir: str, since: str | None) -> str | None:
+    """The start time that the first run with this checkpoint was given; later runs keep it, whatever ``since`` says."""
+    folder = f"{checkpoint_dir}/first_start"
+    stored = read_or_none(spark, folder, "since STRING")
+    first = stored.first() if stored is not None else None
+    if first is None:
+        spark.createDataFrame([(since,)], "since STRING").coalesce(1).write.mode("append").parquet(folder)
+        return since
+    return first.since

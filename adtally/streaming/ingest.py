@@ -92,12 +92,17 @@ def start_event_ingest(stream: DataFrame, table: str, quarantine: str, checkpoin
 
 
 def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
-                         name_default: str | None = None) -> None:
+                         name_default: str | None = None, strict: bool = False) -> None:
+    """Land one micro-batch of record lines.
+
+    ``strict`` fails the batch on an undecodable line, naming its file and number, before anything is written.
+    """
     keep = ["file_name", "line_no", "landed_ts", "value"]
-    decoded = records.decode_records(with_line_numbers(batch), *keep,
-                                     name_default=name_default) \
+    decoded = records.decode_records(with_line_numbers(batch), *keep, name_default=name_default) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if strict:
+            records.fail_on_reject(decoded).count()
         rows = records.record_table_rows(decoded)
         append_new_rows(rows, table, ["file_name", "line_no"], "landed_day", batch_id,
                         range_key="file_name")
@@ -109,11 +114,11 @@ def process_record_batch(batch: DataFrame, batch_id: int, table: str, quarantine
 
 def start_record_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint_dir: str,
                         available_now: bool = False, interval_seconds: int = 1,
-                        name_default: str | None = None) -> StreamingQuery:
+                        name_default: str | None = None, strict: bool = False) -> StreamingQuery:
     """Land a stream of record lines as a typed table partitioned by landing day."""
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, batch_id: process_record_batch(batch, batch_id, table, quarantine,
-                                                     name_default))
+                                                     name_default, strict))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{interval_seconds} seconds"))
     return writer.start()

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.operators import ads, records, rollups
+from adtally.sinks.batch_output import first_start
 from adtally.sources.landing import envelope_stream, text_file_stream
 from adtally.sources.tables import read_table
 from adtally.streaming import ad_stream, dedup, event_time, file_streams, ingest
@@ -308,6 +309,24 @@ def test_record_ingest_rerun_without_checkpoint_adds_nothing(spark, tmp_path):
     assert keys == [("r1.json", 1), ("r1.json", 2), ("r2.json", 1)]
 
 
+def test_strict_record_ingest_names_the_bad_line(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    _write_text_files(folder, [("r1.json", ['{"error":"true"}', 'oops'])])  # made-up lines, one of them broken
+    table = str(tmp_path / "records_table")
+    query = ingest.start_record_ingest(text_file_stream(spark, folder), table, str(tmp_path / "q"),
+                                       str(tmp_path / "ck"), available_now=True, strict=True)
+    with pytest.raises(Exception, match=r"undecodable record in .*r1\.json line 2"):
+        query.awaitTermination()
+    assert not os.path.exists(table)
+
+
+def test_restarts_keep_the_first_start_time(spark, tmp_path):
+    assert first_start(spark, str(tmp_path / "a"), "2024-01-16 00:00:00") == "2024-01-16 00:00:00"
+    assert first_start(spark, str(tmp_path / "a"), None) == "2024-01-16 00:00:00"
+    assert first_start(spark, str(tmp_path / "b"), None) is None
+    assert first_start(spark, str(tmp_path / "b"), "2024-01-16 00:00:00") is None
+
+
 def test_number_lines_across_splits(tmp_path):
     from pyspark.sql import SparkSession
     from adtally.sources.landing import number_lines
