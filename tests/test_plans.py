@@ -51,6 +51,14 @@ def test_flagship_has_one_shuffle_and_pruned_scan(spark, sf001):
     assert "ReadSchema: struct<headers:map<string,string>,body:binary>" in plan
 
 
+def test_sliding_windows_are_not_grouped_one_by_one(spark, sf001):
+    # A row for each window may only be made above the last shuffle, sort and aggregate.
+    plan = _plan(ads.sliding_ad_metrics(spark, sf001)).splitlines()
+    heavy = [i for i, ln in enumerate(plan) if re.search(r"Exchange|Sort |Window |HashAggregate", ln)]
+    assert any("explode(sequence(" in ln for ln in plan[:heavy[0]])
+    assert not any("Expand" in ln or "sequence(" in ln for ln in plan[heavy[0]:])
+
+
 def test_record_lines_parsed_once(spark, sf001):
     plan = _optimized(landing.json_field_counts(spark, sf001))
     generates = [ln for ln in plan.splitlines() if "Generate" in ln]

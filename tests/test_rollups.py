@@ -86,6 +86,28 @@ def test_sliding_windows_brute(spark, decoded, rows):
     assert got == dict(exp)
 
 
+@pytest.mark.parametrize("length, slide", [(60, 5), (5, 5), (12, 5)])
+def test_sliding_windows_add_up_every_measure(spark, length, slide):
+    held, span = -(-length // slide), -(-length // slide) * rollups.SPAN_LENGTHS * slide
+    # Around the start of a span, before 1970, in the far future, and close enough to share windows.
+    seconds = [0, 1, 4, 5, 54, 59, 60, 119, 300, span - 1, span, span + 7, -1, -span, -span - 1, 250_000_000_000]
+    events = [(at, ccrid, kind, Decimal(f"{k}.000000001")) for k, at in enumerate(seconds)
+              for ccrid in ("a", None) for kind in (("WIN", "CONVERSION", "CLICK", "BID", "IMPRESSION")[k % 5], "WIN")]
+    rows = spark.createDataFrame(events, "at BIGINT, ccrid STRING, type STRING, amount DECIMAL(28,9)") \
+        .select(F.timestamp_seconds("at").alias("arrival_ts"), "ccrid", "type", "amount",
+                F.lit(None).cast("string").alias("reject_reason"))
+    exp = defaultdict(lambda: [0, 0, 0, 0, 0, Decimal(0), Decimal(0)])
+    for at, ccrid, kind, amount in events:
+        for k in range(held):
+            sums = exp[(at // slide - k) * slide, ccrid]
+            sums[["CLICK", "IMPRESSION", "WIN", "BID", "CONVERSION"].index(kind)] += 1
+            if kind in ("WIN", "CONVERSION"):
+                sums[5 if kind == "WIN" else 6] += amount
+    got = rollups.sliding_metrics(rows, length, slide).withColumn("window_start", F.unix_seconds("window_start")).collect()
+    assert len(got) == len(exp)
+    assert {tuple(r[:2]): list(r[2:]) for r in got} == {k: [*v[:5], *map(float, v[5:])] for k, v in exp.items()}
+
+
 def test_sessions_brute(spark, decoded, rows):
     got = sorted((r.uuid, r.session_start.astimezone(UTC), r.session_end.astimezone(UTC),
                   r.events, r.clicks, r.conversions)
