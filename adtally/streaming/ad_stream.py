@@ -3,7 +3,7 @@
 Each micro-batch is handled in ``foreachBatch``:
 
 1. decode and validate every envelope once, and persist the decoded batch, since
-   it feeds two outputs;
+   it feeds two outputs; a batch of few files is first dealt out to all cores;
 2. write this batch's per-(interval, creative) measure deltas, with exact decimal
    money, to the additive table ``<output>/metrics``;
 3. write rejected envelopes, unchanged, with their reason, to
@@ -55,12 +55,22 @@ def _trigger(writer, interval_seconds: int, available_now: bool):
     return writer.trigger(processingTime=f"{interval_seconds} seconds")
 
 
+def _on_all_cores(batch: DataFrame) -> DataFrame:
+    """``batch`` in at least one partition per core.
+
+    Decoding an envelope costs far more than moving it, and one landed file is mostly read by one
+    task.  Batches that already have as many partitions as there are cores are not moved.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, "delivery_id", "arrival_ts")
+
+
 def process_envelope_batch(batch: DataFrame, batch_id: int, output_dir: str,
                            interval_seconds: int = 5, preview_rows: int = 10,
                            printer: Callable[[str], None] = print,
                            strict: bool = False, compact_every: int = 0) -> None:
     """Handle one micro-batch of landed envelopes (see the module docstring)."""
-    decoded = ads.decode_envelopes(batch, *_ENVELOPE_COLS)
+    decoded = ads.decode_envelopes(_on_all_cores(batch), *_ENVELOPE_COLS)
     if strict:
         decoded = ads.fail_on_reject(decoded)
     # Envelope and reject counts of the batch, gathered while the deltas are

@@ -11,6 +11,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from conftest import envelopes_df
 from pyspark.sql import functions as F
 
 from adtally.operators import ads, records, rollups
@@ -121,6 +122,19 @@ def _first_copies(spark, envelopes):
     return envelopes.join(ids, "delivery_id", "left_semi")
 
 
+def test_one_landed_file_is_decoded_by_several_tasks(spark, tmp_path):
+    # Envelopes made up for the test: none has a valid type, so each is written by the task that decoded it.
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, at, {"type": "NONE"}, b"{}") for k in range(400)]
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    envelopes_df(spark, rows).coalesce(1).write.parquet(landing)
+    ad_stream.start_ad_metrics_stream(spark, landing, out, str(tmp_path / "ck"), 5, max_files_per_trigger=1,
+                                      available_now=True, preview_rows=0).awaitTermination()
+    tasks = ad_stream.quarantined(spark, out).groupBy(F.input_file_name()).count().collect()
+    assert sum(t["count"] for t in tasks) == 400
+    assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_dedup_stream_matches_batch_dedup(spark, sf001, staged, tmp_path):
     base, landing = staged
     dedup.start_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), 5,
